@@ -84,9 +84,13 @@ def unnest_cogroup(grouped: DataFrame, source: str, lookup: str, order: Sequence
     src_cols = [f.name for f in src_type.fields]
     lk_cols = [f.name for f in lk_type.fields]
     ordered = list(order) + [c for c in lk_cols if c not in order]
-    keyed = F.transform(F.col(lookup), lambda r: F.struct(
-        *[x for i, c in enumerate(ordered) for x in (r[c].isNull().alias(f"n{i}"), r[c].alias(f"v{i}"))],
-        r.alias("row")))
+    def sort_entry(r: Column) -> Column:
+        parts = []
+        for i, c in enumerate(ordered):
+            parts += [F.lit(f"n{i}"), r[c].isNull(), F.lit(f"v{i}"), r[c]]
+        return F.named_struct(*parts, F.lit("row"), r)
+
+    keyed = F.transform(F.col(lookup), sort_entry)
     first = F.get(F.array_sort(keyed), 0)["row"]
     exploded = grouped.select(F.explode(F.col(source)).alias("s"), first.alias("f"))
     out = []
