@@ -59,14 +59,17 @@ def _holders(account: DataFrame, district: DataFrame, disp: DataFrame, client: D
 
 
 def bank_ledger(trans: DataFrame, account: DataFrame, district: DataFrame, disp: DataFrame,
-                client: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """One wide row per recent transaction and holder of its account (29 columns)."""
+                client: DataFrame, cutoff: str = DEFAULT_CUTOFF, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One wide row per recent transaction and holder of its account (29 columns).
+
+    ``carry`` names further transaction columns to keep, placed first.
+    """
     t = recent_trans(trans, cutoff).select(
-        "account_id", "date", F.col("type").alias("type_trans"), "operation", "amount",
+        *carry, "account_id", "date", F.col("type").alias("type_trans"), "operation", "amount",
         "balance", "k_symbol", "bank", "account")
     joined = t.join(_holders(account, district, disp, client), "account_id")
     return joined.select(
-        "date", "type_trans", "operation", "amount", "balance", "k_symbol", "bank", "account",
+        *carry, "date", "type_trans", "operation", "amount", "balance", "k_symbol", "bank", "account",
         "frequency", "district_id", *DISTRICT_ATTRIBUTES, "type", "gender", "birth_date", "client_id")
 
 

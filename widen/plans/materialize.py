@@ -9,7 +9,11 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MODES = ("table", "view", "ephemeral")
 
@@ -47,3 +51,39 @@ def materialize(df: DataFrame, name: str, mode: str = "table") -> DataFrame:
     if mode == "ephemeral":
         return df
     raise ValueError(f"unknown materialisation {mode!r}; expected one of {MODES}")
+
+
+def swap_table_contents(spark: SparkSession, name: str, df: DataFrame, versions_root: str) -> DataFrame:
+    """Replace the rows of table ``name`` with ``df`` in one catalog update.
+
+    ``df`` is written to a fresh folder below ``versions_root``; only then is
+    the table pointed at it. A run that fails while writing leaves the table as
+    it was, and ``df`` may read the table's current contents.
+    """
+    version = f"{versions_root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{version}'")
+    return spark.table(name)
+
+
+def upsert_table(spark: SparkSession, name: str, updates: DataFrame, keys: list[str],
+                 versions_root: str) -> DataFrame:
+    """Merge ``updates`` into table ``name`` by ``keys`` (NULL-safe): stored rows
+    with a key in ``updates`` are replaced, others kept, new keys inserted.
+
+    Only the anti-join of the stored rows against the update keys and the
+    union cross the network; ``updates`` must hold one row per key.
+    """
+    if spark.catalog.tableExists(name):
+        current = spark.table(name)
+        update_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
+        cond = [current[k].eqNullSafe(update_keys[f"_u_{k}"]) for k in keys]
+        kept = current.join(update_keys, cond, "left_anti")
+        merged = kept.unionByName(updates.select(*current.columns))
+    else:
+        merged = updates
+    return swap_table_contents(spark, name, merged, versions_root)
