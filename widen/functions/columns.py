@@ -34,33 +34,35 @@ def json_scalar(col: Column) -> Column:
 
 def json_object(fields: Mapping[str, Column], present: Mapping[str, Column] | None = None) -> Column:
     """JSON object text holding the named fields; a field is left out where its
-    ``present`` flag is false (an absent field, as opposed to a NULL value)."""
-    parts = []
+    ``present`` flag is false (an absent field, as opposed to a NULL value).
+
+    Non-NULL values are rendered by one ``to_json`` of a struct (which omits
+    NULLs); fields held with a NULL value are appended as ``"name":null``.
+    """
+    present = present or {}
+    body = F.regexp_extract(F.to_json(F.struct(*[v.alias(n) for n, v in fields.items()])), r"^\{(.*)\}$", 1)
+    nulls = []
     for name, value in fields.items():
-        part = F.concat(F.lit(f'"{name}":'), json_scalar(value))
-        if present is not None and name in present:
-            part = F.when(present[name], part)
-        parts.append(part)
-    kept = F.filter(F.array(*parts), lambda p: p.isNotNull())
-    return F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
+        held = present.get(name, F.lit(True))
+        nulls.append(F.when(held & value.isNull(), F.lit(f'"{name}":null')))
+    return F.concat(F.lit("{"), F.concat_ws(",", F.when(body != "", body), *nulls), F.lit("}"))
 
 
 def type_description(types: Mapping[str, str], present: Mapping[str, Column] | None = None) -> Column:
     """Text such as ``struct<a:bigint,b:string>`` naming the fields a row holds."""
-    parts = []
-    for name, dtype in types.items():
-        part = F.lit(f"{name}:{dtype}")
-        if present is not None and name in present:
-            part = F.when(present[name], part)
-        parts.append(part)
-    kept = F.filter(F.array(*parts), lambda p: p.isNotNull())
-    return F.concat(F.lit("struct<"), F.array_join(kept, ","), F.lit(">"))
+    present = present or {}
+    parts = [F.when(present[name], F.lit(f"{name}:{dtype}")) if name in present else F.lit(f"{name}:{dtype}")
+             for name, dtype in types.items()]
+    return F.concat(F.lit("struct<"), F.concat_ws(",", *parts), F.lit(">"))
 
 
 def present_reasons(rules: Mapping[str, Column]) -> Column:
     """Sorted array of the names of the rules whose condition is true."""
-    flagged = [F.when(cond, F.lit(name)) for name, cond in rules.items()]
-    return F.array_sort(F.filter(F.array(*flagged), lambda r: r.isNotNull()))
+    ordered = sorted(rules)
+    flagged = [F.when(rules[name], F.lit(name)) for name in ordered]
+    # split of an empty string gives [""], so an empty join needs its own case
+    joined = F.concat_ws("\u0001", *flagged)
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, "\u0001"))
 
 
 def normalised_text(col: Column) -> Column:

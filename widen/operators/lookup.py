@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from widen.functions.columns import json_object, nulls_last_struct, type_description
 
@@ -103,12 +104,25 @@ def unnest_cogroup(grouped: DataFrame, source: str, lookup: str, order: Sequence
     return exploded.select(*out)
 
 
+_FIXED_WIDTH = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DateType, T.TimestampType,
+                T.TimestampNTZType, T.DoubleType, T.FloatType, T.BooleanType)
+
+
 def first_per_key(df: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
     """One row per key value (NULL included): the first by ``order``, then every
-    other field in frame order, ascending, NULLs last. Presence flags ride along."""
+    other field in frame order, ascending, NULLs last. Presence flags ride along.
+
+    When the leading order column is fixed-width, its per-key minimum is found
+    first with a hash aggregate (NULL only when every value is NULL); only the
+    rows holding it, normally one per key, go through the full-order ``min``.
+    """
     cols = value_columns(df)
     ordered = [c for c in order if c != key] + [c for c in cols if c not in order and c != key]
     flags = [c for c in df.columns if c.startswith(HAS) and c != HAS + key]
+    leading = next((c for c in order if c != key), None)
+    if leading is not None and isinstance(df.schema[leading].dataType, _FIXED_WIDTH):
+        lows = df.groupBy(F.col(key).alias("_k")).agg(F.min(leading).alias("_low"))
+        df = df.join(lows, df[key].eqNullSafe(lows["_k"]) & df[leading].eqNullSafe(lows["_low"]), "left_semi")
     best = F.min(nulls_last_struct(ordered, [F.col(f) for f in flags])).alias("_first")
     picked = df.groupBy(key).agg(best)
     return picked.select(

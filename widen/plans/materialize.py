@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 MODES = ("table", "view", "ephemeral")
 
 
-def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as catalog table ``name``, replacing it; returns the stored table.
-
-    The model's inputs must not include ``name`` itself: Spark refuses to
-    overwrite a table the plan is reading.
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as catalog table ``name``, replacing its contents; returns the table.
+
+    The rows go to a fresh version folder under the warehouse and the table is
+    pointed at it in one catalog update (see ``swap_table_contents``), so
+    readers never see a half-written table, a failed run leaves the previous
+    contents in place, and a table whose files outlived its catalog entry is
+    simply re-registered.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/widen_tables/{name}"
+    return swap_table_contents(spark, name, df, root)
 
 
 def publish_view(spark: SparkSession, name: str, sql_text: str) -> DataFrame:
