@@ -16,12 +16,9 @@ from widen.session import build_session
 
 
 def data_dir(scale: str) -> str:
-    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or ``odd``."""
-    root = os.environ["TEST_DATA_DIR"]
-    if scale == "odd":
-        return os.path.join(os.path.dirname(root.rstrip("/")), "odd") \
-            if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, scale)
+    """Folder of one table set: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd`` (the
+    small copy with NULLs, repeated rows and repeated keys)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")

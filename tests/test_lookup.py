@@ -134,3 +134,13 @@ def test_row_log_names_fields(spark, small, tmp_path):
         assert "client_id" in fields
         for name in fields:
             assert f"{name}:" in r["kind"]
+
+
+def test_movie_row_log_counts_each_stage(spark, small):
+    log = chains.movie_chain_stage_row_log_job(spark, small, log_table="test_movie_row_log")
+    counts = {r["stage"]: r["count"] for r in log.groupBy("stage").count().collect()}
+    frames = read_tables(spark, small, MOVIE_TABLES)
+    preserved = ["movies_directors", "movies_genres", "movie_roles", "actors", "directors", "directors_genres"]
+    assert counts == {i + 1: frames[n].count() for i, n in enumerate(preserved)}
+    for r in log.where("stage = 6").limit(30).collect():
+        assert "director_id" in json.loads(r["contents"])

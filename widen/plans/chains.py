@@ -94,3 +94,12 @@ def movie_lookup_chain_job(spark: SparkSession, base: str, log_table: str | None
     seed, steps = movie_chain_steps(read_tables(spark, base, MOVIE_TABLES))
     result, _ = run_chain(seed, steps, MOVIE_CHAIN_COLUMNS, log_table)
     return result
+
+
+def movie_chain_stage_row_log_job(spark: SparkSession, base: str,
+                                  log_table: str = "movie_chain_row_log") -> DataFrame:
+    """Run the movie chain and return the row log it writes beside its result:
+    one ``(stage, contents, kind)`` row per row of each of the six stages."""
+    seed, steps = movie_chain_steps(read_tables(spark, base, MOVIE_TABLES))
+    _, log = run_chain(seed, steps, MOVIE_CHAIN_COLUMNS, log_table)
+    return log
