@@ -1,4 +1,4 @@
-"""Bank jobs against their reference SQL, on clean and on odd tables."""
+"""Bank jobs against SQL statements of their expected rows, on clean and on odd tables."""
 
 from __future__ import annotations
 

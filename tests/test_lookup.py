@@ -23,7 +23,7 @@ from widen.sources.tables import BANK_TABLES, MOVIE_TABLES, read_tables
 
 def brute_lookup(preserved: list[dict], found: list[dict], found_cols: list[str], key: str,
                  order: tuple[str, ...]) -> list[dict]:
-    """Row-by-row reference: dicts whose missing keys are absent fields."""
+    """Row-by-row version: dicts whose missing keys are absent fields."""
     ordered = [c for c in order if c != key] + [c for c in found_cols if c not in order and c != key]
     groups: dict = {}
     for r in found:

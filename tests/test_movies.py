@@ -1,4 +1,4 @@
-"""Movie jobs against their reference SQL and brute-force checks."""
+"""Movie jobs against SQL statements of their expected rows and brute-force checks."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Deduplication and quarantine jobs against reference SQL."""
+"""Deduplication and quarantine jobs against SQL statements of their expected rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the bank jobs, in a dialect both Spark and DuckDB accept.
+"""SQL statements of the expected rows of the bank jobs, in a dialect both Spark and DuckDB accept.
 
 Each statement states, independently of the DataFrame code, what a job
 returns over tables registered under their own names; the tests run them on

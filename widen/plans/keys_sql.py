@@ -1,4 +1,4 @@
-"""Reference SQL for the key-discovery jobs (DuckDB dialect)."""
+"""SQL statements of the expected rows of the key-discovery jobs (DuckDB dialect)."""
 
 HOT_LINK_VALUES_SQL = """
 WITH v AS (

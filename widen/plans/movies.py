@@ -45,7 +45,7 @@ def credits_sql(refs: dict[str, str]) -> str:
     """The hand-written credits query over the given table references.
 
     Named subqueries with explicit column lists; ``directors_genres`` is named
-    but unused, as in the original model, so it must exist.
+    but unused, as the hand-written query has it, so it must exist.
     """
     r = refs
     return f"""
@@ -74,7 +74,7 @@ def movie_credits_adhoc(spark: SparkSession, tables: dict[str, DataFrame]) -> Da
                      **{n: tables[n] for n in MOVIE_TABLES})
 
 
-def _reference(base: str, name: str) -> str:
+def _table_ref(base: str, name: str) -> str:
     if base.startswith(CATALOG_PREFIX):
         database = base[len(CATALOG_PREFIX):]
         return f"`{database}`.`{name}`" if database else f"`{name}`"
@@ -86,7 +86,7 @@ def publish_credits_view(spark: SparkSession, base: str, name: str = "movie_cred
     re-reads the base tables every time it is queried."""
     for table in MOVIE_TABLES:  # fail now, not at first read, if a table is missing
         read_table(spark, base, table)
-    return publish_view(spark, name, credits_sql({n: _reference(base, n) for n in MOVIE_TABLES}))
+    return publish_view(spark, name, credits_sql({n: _table_ref(base, n) for n in MOVIE_TABLES}))
 
 
 def movie_fanout_counts(movies: DataFrame, movies_directors: DataFrame, movies_genres: DataFrame,

@@ -1,4 +1,4 @@
-"""Reference SQL for the movie jobs (accepted by Spark and DuckDB)."""
+"""SQL statements of the expected rows of the movie jobs (accepted by Spark and DuckDB)."""
 
 MOVIE_CREDITS_ROWS_SQL = """
 SELECT m.movie_id, m.movie_name, m.movie_year, m.movie_rank, g.genre, r.role, d.director_id,

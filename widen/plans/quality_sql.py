@@ -1,4 +1,4 @@
-"""Reference SQL for the data-quality jobs (accepted by Spark and DuckDB)."""
+"""SQL statements of the expected rows of the data-quality jobs (accepted by Spark and DuckDB)."""
 
 DISTINCT_TRANS_SQL = "SELECT DISTINCT * FROM trans"
 

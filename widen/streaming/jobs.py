@@ -6,8 +6,10 @@ defaults to ``availableNow`` (process what has arrived, then stop). Restarting
 with the same checkpoint folder resumes where the previous run stopped: no
 row is lost or written twice.
 
-Static tables (accounts, districts, movies, ...) are re-read for every
-micro-batch, so the stream always joins against their current contents.
+Static tables (accounts, districts, movies, ...) in stream-static joins are
+scanned again for every micro-batch, over the files listed when the query
+started; jobs routing through ``foreachBatch`` re-read them inside each batch,
+so they also see files added since.
 """
 
 from __future__ import annotations
