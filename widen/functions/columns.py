@@ -27,25 +27,37 @@ def nulls_last_struct(columns: Iterable[str], extra: Iterable[Column] = ()) -> C
     return F.struct(*fields, *extra)
 
 
+def _strip_ends(text: Column) -> Column:
+    """The text without its first and last character (the brackets of JSON)."""
+    return F.substr(text, F.lit(2), F.length(text) - 2)
+
+
 def json_scalar(col: Column) -> Column:
     """JSON text of one value of any type (``null`` for NULL)."""
-    return F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1)
+    return _strip_ends(F.to_json(F.array(col)))
 
 
 def json_object(fields: Mapping[str, Column], present: Mapping[str, Column] | None = None) -> Column:
     """JSON object text holding the named fields; a field is left out where its
     ``present`` flag is false (an absent field, as opposed to a NULL value).
 
-    Non-NULL values are rendered by one ``to_json`` of a struct (which omits
-    NULLs); fields held with a NULL value are appended as ``"name":null``.
+    Absent fields must hold NULL. Fields without a flag are always held and
+    are rendered by one ``to_json`` that keeps NULLs; flagged fields by one
+    that drops NULLs, followed by ``"name":null`` for flagged fields held
+    with a NULL value.
     """
     present = present or {}
-    body = F.regexp_extract(F.to_json(F.struct(*[v.alias(n) for n, v in fields.items()])), r"^\{(.*)\}$", 1)
-    nulls = []
-    for name, value in fields.items():
-        held = present.get(name, F.lit(True))
-        nulls.append(F.when(held & value.isNull(), F.lit(f'"{name}":null')))
-    return F.concat(F.lit("{"), F.concat_ws(",", F.when(body != "", body), *nulls), F.lit("}"))
+    always = [name for name in fields if name not in present]
+    flagged = [name for name in fields if name in present]
+    parts: list[Column] = []
+    if always:
+        whole = F.to_json(F.struct(*[fields[n].alias(n) for n in always]), {"ignoreNullFields": "false"})
+        parts.append(_strip_ends(whole))
+    if flagged:
+        held = _strip_ends(F.to_json(F.struct(*[fields[n].alias(n) for n in flagged])))
+        parts.append(F.when(held != "", held))
+        parts += [F.when(present[n] & fields[n].isNull(), F.lit(f'"{n}":null')) for n in flagged]
+    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 
 def type_description(types: Mapping[str, str], present: Mapping[str, Column] | None = None) -> Column:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from widen.session import checkpoint_root
 
 
-
 def _edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     checkpoint_root(memberships.sparkSession)  # make sure checkpoints have a shared home
     return (memberships.where(F.col(node).isNotNull() & F.col(group).isNotNull())
