@@ -53,3 +53,13 @@ def test_date_filter_reaches_scan(spark, small):
     from widen.sources.tables import read_table
     plan = bank.recent_trans(read_table(spark, small, "trans"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(date" in plan
+
+
+@pytest.mark.parametrize("where", ["small", "medium", "odd"])
+def test_declared_schemas_match_files(spark, request, where):
+    from widen.sources.tables import BANK_TABLES, MOVIE_TABLES, SCHEMAS, table_location
+    base = request.getfixturevalue(where)
+    for name in BANK_TABLES + MOVIE_TABLES:
+        on_disk = spark.read.parquet(table_location(base, name)).schema
+        assert [(f.name, f.dataType) for f in on_disk.fields] == \
+            [(f.name, f.dataType) for f in SCHEMAS[name].fields], name
