@@ -47,17 +47,16 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     for _ in range(max_rounds):
         group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         candidate = edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("cand"))
-        stepped = (labels.join(candidate, "n", "left")
-                   .select("n", F.least("label", F.coalesce("cand", "label")).alias("label"))
-                   .checkpoint(eager=True))
-        jumped = (stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.n"), "left")
-                  .select(F.col("a.n").alias("n"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.alias("x").join(labels.alias("y"), "n")
-                   .where(F.col("x.label") != F.col("y.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        stepped = labels.join(candidate, "n", "left").select(
+            "n", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label"))
+        target = stepped.select(F.col("n").alias("tn"), F.col("label").alias("tl"))
+        jumped = (stepped.join(target, stepped["label"] == target["tn"], "left")
+                  .select("n", F.least(F.col("label"), F.coalesce(F.col("tl"), F.col("label"))).alias("label"),
+                          "old")
+                  .withColumn("moved", F.col("label") != F.col("old"))
+                  .drop("old").checkpoint(eager=True))
+        labels = jumped.select("n", "label")
+        if jumped.where("moved").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
