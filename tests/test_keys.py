@@ -146,3 +146,12 @@ def test_join_paths_symmetric_and_shortest(spark, small):
         want.update({(s, t): d for t, d in dist.items() if t != s})
     got = {(r[0], r[1]): r[2] for r in keys.schema_join_paths_job(spark, small).collect()}
     assert got == want
+
+
+def test_distance_source_without_groups(spark):
+    # made-up memberships: node 7 appears only with a NULL group
+    from widen.operators.graph import hop_distances
+    df = spark.createDataFrame([(1, 10), (2, 10), (7, None)], "node long, group long")
+    assert {r[0]: r[1] for r in hop_distances(df, 7).collect()} == {7: 0}
+    assert {r[0]: r[1] for r in hop_distances(df, 1).collect()} == {1: 0, 2: 1}
+    assert hop_distances(df, 99).count() == 0

@@ -75,7 +75,8 @@ def hop_distances(memberships: DataFrame, source, node: str = "node", group: str
     anti-joins against everything already visited. Absent when unreachable.
     """
     edges = _edges(memberships, node, group)
-    visited = (edges.where(F.col("n") == F.lit(source)).select("n").distinct()
+    # the source counts as reached when it is a node at all, even without any group
+    visited = (memberships.where(F.col(node) == F.lit(source)).select(F.col(node).alias("n")).distinct()
                .withColumn("hops", F.lit(0)).checkpoint(eager=True))
     frontier = visited.select("n")
     seen_groups = edges.limit(0).select("g")
