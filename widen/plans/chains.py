@@ -57,6 +57,16 @@ def movie_chain_steps(t: dict[str, DataFrame]) -> tuple[DataFrame, list[ChainSte
     ]
 
 
+def _keep(frame: DataFrame) -> DataFrame:
+    """Checkpoint a stage, first spreading it over the cluster's cores when it
+    sits in fewer partitions (a stage computed without a shuffle keeps the
+    partitioning of its scan); the log text and the next step then run in parallel."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        frame = frame.repartition(cores)
+    return frame.checkpoint(eager=True)
+
+
 def run_chain(seed: DataFrame, steps: list[ChainStep], columns: list[str],
               log_table: str | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Run a chain; with ``log_table`` also store the per-stage row log there.
@@ -67,7 +77,7 @@ def run_chain(seed: DataFrame, steps: list[ChainStep], columns: list[str],
         stages = lookup_chain(seed, steps)
         return without_flags(stages[-1], columns), None
     checkpoint_root(seed.sparkSession)  # makes sure the checkpoint folder is known
-    stages = lookup_chain(seed, steps, after_step=lambda _n, frame: frame.checkpoint(eager=True))
+    stages = lookup_chain(seed, steps, after_step=lambda _n, frame: _keep(frame))
     log = reduce(DataFrame.unionAll, [row_log(frame, n) for n, frame in enumerate(stages, start=1)])
     stored = store_table(log, log_table)
     return without_flags(stages[-1], columns), stored
