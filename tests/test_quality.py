@@ -41,3 +41,23 @@ def test_nulls_count_as_equal_in_dedup(spark):
     df = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (1, None, "A")], "x long, y string, z string")
     from widen.operators.quality import distinct_rows
     assert len(rows_of(distinct_rows(df))) == 2
+
+
+def test_link_checks_partition_rows(spark, odd):
+    from widen.sources.tables import read_tables
+    t = read_tables(spark, odd, ("account", "district", "disp", "client", "movies", "directors", "actors",
+                                 "movies_directors", "movies_genres", "movie_roles", "directors_genres"))
+    bad = quality.bank_link_orphans(t["account"], t["district"], t["disp"], t["client"])
+    passing = quality.bank_rows_passing_links(t["account"], t["district"], t["disp"], t["client"])
+    for name, key in (("disp", "disp_id"), ("account", "account_id"), ("client", "client_id")):
+        broken = {r[0] for r in bad.where(f"source = '{name}'").select("row_id").collect()}
+        rows = t[name].collect()
+        want = [r for r in rows if r[key] not in broken]
+        assert sorted(map(tuple, passing[name].collect()), key=repr) == sorted(map(tuple, want), key=repr)
+    movie_passing = quality.movie_rows_passing_links(
+        t["movies"], t["directors"], t["actors"], t["movies_directors"], t["movies_genres"],
+        t["movie_roles"], t["directors_genres"])
+    movie_ids = {r[0] for r in t["movies"].select("movie_id").collect()}
+    actor_ids = {r[0] for r in t["actors"].select("actor_id").collect()}
+    want_roles = [tuple(r) for r in t["movie_roles"].collect() if r["movie_id"] in movie_ids and r["actor_id"] in actor_ids]
+    assert sorted(map(tuple, movie_passing["movie_roles"].collect()), key=repr) == sorted(want_roles, key=repr)

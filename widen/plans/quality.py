@@ -1,9 +1,11 @@
 """Data-quality jobs: remove resends, find conflicting ids, quarantine broken rows.
 
 Quarantine jobs write the rejected rows (with the names of the rules they
-break) to their own table and return them; the rows that pass go on unchanged
-to a second table. Both come from one checked frame, so every input row lands
-in exactly one of the two.
+break) to their own table and return them. The rows that pass go on
+unchanged: for transactions to a second table, for the link checks as lazy
+frames (``bank_rows_passing_links``, ``movie_rows_passing_links``) that
+downstream jobs read in place of the raw tables. Every input row lands in
+exactly one of the two sides.
 """
 
 from __future__ import annotations
@@ -66,6 +68,41 @@ def bank_link_orphans(account: DataFrame, district: DataFrame, disp: DataFrame,
     return reduce(DataFrame.unionAll, parts)
 
 
+def rows_with_known_links(table: DataFrame, links: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """The rows of ``table`` passing every link check, unchanged: for each
+    ``(column, parent, parent_key)`` the value is non-NULL and names a parent row.
+    Each check is a semi-join against the parent's distinct keys."""
+    for column, parent, parent_key in links:
+        keys = parent.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_pk")).distinct()
+        table = table.join(keys, table[column] == keys["_pk"], "left_semi")
+    return table
+
+
+def bank_rows_passing_links(account: DataFrame, district: DataFrame, disp: DataFrame,
+                            client: DataFrame) -> dict[str, DataFrame]:
+    """The disp, account and client rows that break no bank link check."""
+    return {
+        "disp": rows_with_known_links(disp, [("account_id", account, "account_id"),
+                                             ("client_id", client, "client_id")]),
+        "account": rows_with_known_links(account, [("district_id", district, "district_id")]),
+        "client": rows_with_known_links(client, [("district_id", district, "district_id")]),
+    }
+
+
+def movie_rows_passing_links(movies: DataFrame, directors: DataFrame, actors: DataFrame,
+                             movies_directors: DataFrame, movies_genres: DataFrame,
+                             movie_roles: DataFrame, directors_genres: DataFrame) -> dict[str, DataFrame]:
+    """The link-table rows that break no movie link check."""
+    return {
+        "movies_directors": rows_with_known_links(movies_directors, [("movie_id", movies, "movie_id"),
+                                                                     ("director_id", directors, "director_id")]),
+        "movies_genres": rows_with_known_links(movies_genres, [("movie_id", movies, "movie_id")]),
+        "movie_roles": rows_with_known_links(movie_roles, [("movie_id", movies, "movie_id"),
+                                                           ("actor_id", actors, "actor_id")]),
+        "directors_genres": rows_with_known_links(directors_genres, [("director_id", directors, "director_id")]),
+    }
+
+
 def movie_link_orphans(movies: DataFrame, directors: DataFrame, actors: DataFrame,
                        movies_directors: DataFrame, movies_genres: DataFrame,
                        movie_roles: DataFrame, directors_genres: DataFrame) -> DataFrame:
