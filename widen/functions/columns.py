@@ -10,6 +10,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# log2 of the number of buckets of the HyperLogLog sketches: 2**14 buckets give
+# a relative standard error of about 0.8%, so estimates stay well within 5%.
+SKETCH_LG_K = 14
 
 
 def nulls_last_struct(columns: Iterable[str], extra: Iterable[Column] = ()) -> Column:
@@ -80,3 +85,24 @@ def present_reasons(rules: Mapping[str, Column]) -> Column:
 def normalised_text(col: Column) -> Column:
     """Trim leading and trailing white space (Unicode aware) and lower-case."""
     return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+
+
+def sketch_input(col: Column, dtype: T.DataType) -> Column:
+    """A value the HyperLogLog sketch accepts (integer, string or binary) that is
+    equal exactly when the original values are: dates as day numbers, doubles
+    as text with -0.0 folded into 0.0, other types as text."""
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.StringType, T.BinaryType)):
+        return col
+    if isinstance(dtype, (T.ShortType, T.ByteType)):
+        return col.cast("int")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(col)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.when(col == 0, F.lit(0.0)).otherwise(col).cast("string")
+    return col.cast("string")
+
+
+def approx_distinct(col: Column, dtype: T.DataType, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values, from a mergeable HyperLogLog
+    sketch that each task builds before the shuffle."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(col, dtype), lg_k))

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from widen.functions.columns import normalised_text
+from widen.functions.columns import approx_distinct, normalised_text
 from widen.operators.lookup import cogroup_by_key
 from widen.plans.materialize import publish_view, store_table
 from widen.sources.tables import CATALOG_PREFIX, MOVIE_TABLES, read_table, read_tables, table_location
@@ -23,9 +24,6 @@ from widen.sources.tables import CATALOG_PREFIX, MOVIE_TABLES, read_table, read_
 CREDITS_COLUMNS = ["movie_id", "movie_name", "movie_year", "movie_rank", "genre", "role",
                    "director_id", "actor_id", "actor_first_name", "actor_last_name", "actor_gender"]
 
-# Relative error asked of HyperLogLog++ sketches: 1% standard error keeps
-# estimates well inside 5% of the exact count.
-SKETCH_RSD = 0.01
 
 
 def movie_credits(movies: DataFrame, movies_directors: DataFrame, movies_genres: DataFrame,
@@ -193,18 +191,17 @@ def cogroup_movie_links(movies: DataFrame, movies_directors: DataFrame, movies_g
     }, key_name="movie_id")
 
 
-def approx_actor_reach_by_genre(movies_genres: DataFrame, movie_roles: DataFrame,
-                                rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_actor_reach_by_genre(movies_genres: DataFrame, movie_roles: DataFrame) -> DataFrame:
     """Estimated distinct actors credited in movies of each genre.
 
-    Each task merges actor ids into one HyperLogLog++ sketch per genre before
+    Each task merges actor ids into one HyperLogLog sketch per genre before
     the shuffle, so the exchange carries sketches, not (genre, actor) pairs.
     """
     genres = movies_genres.select("genre").distinct()
     pairs = (movies_genres.select("movie_id", "genre").distinct()
              .join(movie_roles.where(F.col("actor_id").isNotNull())
                    .select("movie_id", "actor_id").distinct(), "movie_id"))
-    reach = pairs.groupBy("genre").agg(F.approx_count_distinct("actor_id", rsd).alias("n"))
+    reach = pairs.groupBy("genre").agg(approx_distinct(F.col("actor_id"), T.LongType()).alias("n"))
     return genres.join(reach, genres["genre"].eqNullSafe(reach["genre"]), "left").select(
         genres["genre"], F.coalesce(reach["n"], F.lit(0)).cast("double").alias("n_actors"))
 
