@@ -116,11 +116,13 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str] = ()) -> DataFra
     first with a hash aggregate (NULL only when every value is NULL); only the
     rows holding it, normally one per key, go through the full-order ``min``.
     """
-    cols = value_columns(df)
+    schema = df.schema
+    all_cols = schema.fieldNames()
+    cols = [c for c in all_cols if not c.startswith(HAS)]
     ordered = [c for c in order if c != key] + [c for c in cols if c not in order and c != key]
-    flags = [c for c in df.columns if c.startswith(HAS) and c != HAS + key]
+    flags = [c for c in all_cols if c.startswith(HAS) and c != HAS + key]
     leading = next((c for c in order if c != key), None)
-    if leading is not None and isinstance(df.schema[leading].dataType, _FIXED_WIDTH):
+    if leading is not None and isinstance(schema[leading].dataType, _FIXED_WIDTH):
         lows = df.groupBy(F.col(key).alias("_k")).agg(F.min(leading).alias("_low"))
         df = df.join(lows, df[key].eqNullSafe(lows["_k"]) & df[leading].eqNullSafe(lows["_low"]), "left_semi")
     best = F.min(nulls_last_struct(ordered, [F.col(f) for f in flags])).alias("_first")
@@ -139,32 +141,37 @@ def lookup_step(preserved: DataFrame, found: DataFrame, key: str, order: Sequenc
     fields a row lacks overwrite nothing. The result carries flags for the
     columns that may be absent (those only the found side can supply).
     """
-    if key not in found.columns:
+    found_schema = found.schema
+    found_all = found_schema.fieldNames()
+    if key not in found_all:
         raise ValueError(f"lookup side has no column {key!r}")
-    found_cols = value_columns(found)
-    if HAS + key in found.columns:
+    found_cols = [c for c in found_all if not c.startswith(HAS)]
+    found_flags = {c for c in found_all if c.startswith(HAS)}
+    pres_all = preserved.columns
+    pres_cols = [c for c in pres_all if not c.startswith(HAS)]
+    pres_flags = {c for c in pres_all if c.startswith(HAS)}
+    if HAS + key in found_flags:
         found = found.where(F.col(HAS + key))
     picked = first_per_key(found, key, order)
-    right = picked.select(*[F.col(c).alias(_R + c) for c in picked.columns], F.lit(True).alias(_MATCHED))
+    right = picked.select(*[F.col(c).alias(_R + c) for c in [key, *[c for c in found_all if c != key and c != HAS + key]]],
+                          F.lit(True).alias(_MATCHED))
     joined = preserved.join(right, preserved[key].eqNullSafe(right[_R + key]), "left")
     matched = F.coalesce(F.col(_MATCHED), F.lit(False))
 
-    pres_cols = value_columns(preserved)
     out: list[Column] = []
     flags: list[Column] = []
     for c in pres_cols + [c for c in found_cols if c not in pres_cols]:
         in_p = c in pres_cols
-        p_has = presence(preserved, c)
+        p_has = F.col(HAS + c) if HAS + c in pres_flags else F.lit(in_p)
         if c in found_cols and c != key:
-            f_flag = _R + HAS + c
-            take = matched & (F.coalesce(F.col(f_flag), F.lit(False)) if (HAS + c) in found.columns else F.lit(True))
-            fallback = F.col(c) if in_p else F.lit(None).cast(found.schema[c].dataType)
+            take = matched & (F.coalesce(F.col(_R + HAS + c), F.lit(False)) if HAS + c in found_flags else F.lit(True))
+            fallback = F.col(c) if in_p else F.lit(None).cast(found_schema[c].dataType)
             out.append(F.when(take, F.col(_R + c)).otherwise(fallback).alias(c))
             has = (p_has | take) if in_p else take
         else:
             out.append(F.col(c).alias(c))
             has = p_has
-        if not (in_p and HAS + c not in preserved.columns):
+        if not (in_p and HAS + c not in pres_flags):
             flags.append(has.alias(HAS + c))
     return joined.select(*out, *flags)
 

@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.ui.enabled": "false",
+    # Building wide plans creates thousands of column expressions; recording the
+    # Python call site of each one costs more than the jobs themselves on small inputs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
