@@ -42,7 +42,9 @@ def arrive(dest: str, table: str, part: str, i: int) -> None:
     shutil.copy(part, f"{dest}/{table}.parquet/part-{i:05d}.parquet")
 
 
-def test_stream_jobs_equal_batch_jobs(spark, small):
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_stream_jobs_equal_batch_jobs(spark, request, where):
+    base = request.getfixturevalue(where)
     pairs = [
         (jobs.stream_bank_ledger_job, bank.bank_ledger_job),
         (jobs.stream_lookup_account_job, bank.lookup_account_for_trans_job),
@@ -52,7 +54,7 @@ def test_stream_jobs_equal_batch_jobs(spark, small):
         (jobs.stream_latest_balance_job, bank.account_latest_balance_job),
     ]
     for stream_job, batch_job in pairs:
-        got, want = stream_job(spark, small), batch_job(spark, small)
+        got, want = stream_job(spark, base), batch_job(spark, base)
         assert got.columns == want.columns, stream_job.__name__
         assert rows_of(got) == rows_of(want), stream_job.__name__
 
