@@ -144,3 +144,14 @@ def test_movie_row_log_counts_each_stage(spark, small):
     assert counts == {i + 1: frames[n].count() for i, n in enumerate(preserved)}
     for r in log.where("stage = 6").limit(30).collect():
         assert "director_id" in json.loads(r["contents"])
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_cogroup_then_unnest_equals_lookup(spark, request, where):
+    from widen.plans import bank
+    base = request.getfixturevalue(where)
+    t = read_tables(spark, base, ("trans", "account"))
+    order = ["account_id", "district_id", "frequency", "date"]
+    grouped = cogroup_by_key({"s": (t["trans"], "account_id"), "l": (t["account"], "account_id")})
+    composed = unnest_cogroup(grouped, "s", "l", order).select(*bank.TRANS_COLUMNS, "district_id", "frequency")
+    assert rows_of(composed) == rows_of(bank.lookup_account_for_trans(t["trans"], t["account"]))
