@@ -45,3 +45,9 @@ def test_flatten_structs_and_lists(spark):
     assert flat.columns == ["id", "info_a", "info_b", "items_n", "items_t"]
     assert rows_of(flat) == sorted([(1, 10, "x", 100, "p"), (1, 10, "x", 101, "q"), (2, 20, None, None, None),
                                     (3, None, None, None, None)], key=repr)
+
+
+def test_stored_table_replaces_a_view_of_the_same_name(spark):
+    df = spark.range(3).withColumnRenamed("id", "x")
+    materialize(df, "same_name", "view")
+    assert rows_of(materialize(df.where("x > 0"), "same_name", "table")) == [(1,), (2,)]

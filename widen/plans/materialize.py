@@ -63,6 +63,8 @@ def swap_table_contents(spark: SparkSession, name: str, df: DataFrame, versions_
     """
     version = f"{versions_root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
+        spark.catalog.dropTempView(name)  # a view of the same name gives way to the stored table
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
