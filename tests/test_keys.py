@@ -103,6 +103,15 @@ def test_components_on_a_long_chain(spark):
     assert got == brute_components(pairs)
 
 
+def test_components_of_a_chain_in_the_worst_order(spark):
+    # made-up memberships: 1,200 nodes in a chain numbered 1, n, n-1, ..., 2
+    from widen.operators.graph import connected_components
+    order = [1, *range(1200, 1, -1)]
+    pairs = [(v, i) for i, v in enumerate(order)] + [(v, i + 1) for i, v in enumerate(order)]
+    got = connected_components(spark.createDataFrame(pairs, "node long, group long")).collect()
+    assert len(got) == 1200 and {tuple(r[1:]) for r in got} == {(1, 1200)}
+
+
 def test_costar_distance_matches_bfs(spark, small):
     rows = read_table(spark, small, "movie_roles").select("actor_id", "movie_id").collect()
     by_actor, by_movie = {}, {}

@@ -1,15 +1,14 @@
 """Graph searches expressed as iterated joins.
 
-Graphs here are *memberships*: ``(node, group)`` rows, where two nodes are
+Most graphs here are *memberships*: ``(node, group)`` rows, where two nodes are
 linked when they share a group (clients sharing an account, actors sharing a
 movie). Working on memberships rather than on node pairs never materialises
 the quadratic pairs of a large group: a movie with 10,000 actors contributes
 10,000 rows, not 50 million edges.
 
-Every round is a join and a combinable ``min`` aggregate, so hot nodes and
-hot groups are reduced map-side. The state is checkpointed to the shared
-checkpoint folder every round, cutting lineage so that a lost executor
-recomputes at most one round.
+Every search runs until nothing changes. Each round reduces hot nodes with a
+combinable ``min`` before it joins, and ends on the shared checkpoint folder,
+so that a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widen.session import checkpoint_root
+from widen.session import checkpoint_root, new_work_dir
 
 
 def _edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
@@ -29,68 +28,71 @@ def _edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
             .checkpoint(eager=True))
 
 
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 500) -> DataFrame:
-    """``(node, component_id, component_size)``: component_id is the smallest node
-    connected through shared groups (the node itself when alone).
-
-    Min-label propagation over the bipartite node-group graph: a group takes
-    the least label of its members, a node the least label of its groups.
-    Each round ends with a pointer jump (a node adopts its label's label),
-    which shortens long chains geometrically. Stops when no label changes;
-    labels only decrease and stay inside the component, so at that point each
-    component carries its smallest node.
+def smallest_linked(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, smallest)`` for every node that is linked to a smaller one, directly or not.
+
+    Alternates two contractions: every node hands its larger neighbours, then its smaller ones,
+    to the least node it knows. Trees become stars around their least node in a number of rounds
+    that grows with the logarithm of the longest chain.
     """
-    edges = _edges(memberships, node, group)
-    labels = (memberships.where(F.col(node).isNotNull()).select(F.col(node).alias("n")).distinct()
-              .withColumn("label", F.col("n")).checkpoint(eager=True))
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        candidate = edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("cand"))
-        stepped = labels.join(candidate, "n", "left").select(
-            "n", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label"))
-        target = stepped.select(F.col("n").alias("tn"), F.col("label").alias("tl"))
-        jumped = (stepped.join(target, stepped["label"] == target["tn"], "left")
-                  .select("n", F.least(F.col("label"), F.coalesce(F.col("tl"), F.col("label"))).alias("label"),
-                          "old")
-                  .withColumn("moved", F.col("label") != F.col("old"))
-                  .drop("old").checkpoint(eager=True))
-        labels = jumped.select("n", "label")
-        if jumped.where("moved").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    checkpoint_root(links.sparkSession)
+    edges = (links.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint(eager=True))
+    before = None
+    while True:
+        state = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("smallest"))
+        before = state
+        both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = smaller.unionAll(least.select("u", F.col("m").alias("v"))).distinct().checkpoint(eager=True)
+
+
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """``(node, component_id, component_size)``: component_id is the smallest node
+    connected through shared groups (the node itself when alone)."""
+    members = _edges(memberships, node, group)
+    hub = members.groupBy("g").agg(F.min("n").alias("hub"))
+    links = smallest_linked(members.join(hub, "g").where("n != hub"), "n", "hub")
+    labels = (memberships.where(F.col(node).isNotNull()).select(F.col(node).alias("node")).distinct()
+              .join(links, "node", "left").withColumn("label", F.coalesce("smallest", "node")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("component_id"),
-        F.col("component_size").cast("bigint").alias("component_size"))
+        F.col("node").alias(node), F.col("label").alias("component_id"), "component_size")
 
 
-def hop_distances(memberships: DataFrame, source, node: str = "node", group: str = "group",
-                  max_rounds: int = 100_000) -> DataFrame:
+def hop_distances(memberships: DataFrame, source, node: str = "node", group: str = "group") -> DataFrame:
     """``(node, hops)`` for every node reachable from ``source`` (0 for itself).
 
     Breadth-first search: each round moves from the frontier's nodes to their
-    not yet seen groups and on to those groups' unvisited nodes, with
-    anti-joins against everything already visited. Absent when unreachable.
+    groups and on to those groups' nodes. Links run both ways, so what a round
+    finds can only have been seen in the two rounds before it. Every round
+    writes its new nodes alone. Absent when unreachable.
     """
+    spark, kind = memberships.sparkSession, memberships.schema[node].dataType
     edges = _edges(memberships, node, group)
+    found = new_work_dir(spark, "hops")
+
+    def keep(nodes: DataFrame, hops: int) -> DataFrame:
+        nodes.write.parquet(f"{found}/hops={hops}")
+        return spark.read.schema(nodes.schema).parquet(f"{found}/hops={hops}")
+
     # the source counts as reached when it is a node at all, even without any group
-    visited = (memberships.where(F.col(node) == F.lit(source)).select(F.col(node).alias("n")).distinct()
-               .withColumn("hops", F.lit(0)).checkpoint(eager=True))
-    frontier = visited.select("n")
-    seen_groups = edges.limit(0).select("g")
-    for hop in range(1, max_rounds + 1):
+    frontier = keep(memberships.where(F.col(node) == F.lit(source)).select(F.col(node).alias("n")).distinct(), 0)
+    earlier, old_groups, hops = frontier, edges.limit(0).select("g"), 0
+    while not frontier.isEmpty():
+        hops += 1
         groups = (edges.join(frontier, "n").select("g").distinct()
-                  .join(seen_groups, "g", "left_anti").checkpoint(eager=True))
-        reached = (edges.join(groups, "g").select("n").distinct()
-                   .join(visited.select("n"), "n", "left_anti").checkpoint(eager=True))
-        if reached.limit(1).count() == 0:
-            break
-        seen_groups = seen_groups.unionAll(groups).checkpoint(eager=True)
-        visited = visited.unionAll(reached.withColumn("hops", F.lit(hop))).checkpoint(eager=True)
-        frontier = reached
-    return visited.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
+                  .join(old_groups, "g", "left_anti").checkpoint(eager=True))
+        reached = keep(edges.join(groups, "g").select("n").distinct()
+                       .join(frontier, "n", "left_anti").join(earlier, "n", "left_anti"), hops)
+        earlier, frontier, old_groups = frontier, reached, groups
+    return (spark.read.parquet(found)
+            .select(F.col("n").cast(kind).alias(node), F.col("hops").cast("int").alias("hops")))
 
 
 @contextmanager
@@ -107,29 +109,29 @@ def _without_constraint_propagation(spark):
         spark.conf.set(key, before)
 
 
-def pair_hops(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def pair_hops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(src, dst, hops)``: fewest edges between every ordered pair of distinct
     connected nodes of a directed edge list (give both directions for an
     undirected graph). Breadth-first from every node at once: paths grow by
     one edge per round, keeping only pairs not reached before."""
     with _without_constraint_propagation(edges.sparkSession):
-        return _pair_hops(edges, src, dst, max_rounds).checkpoint(eager=True)
+        return _pair_hops(edges, src, dst).checkpoint(eager=True)
 
 
-def _pair_hops(edges: DataFrame, src: str, dst: str, max_rounds: int) -> DataFrame:
+def _pair_hops(edges: DataFrame, src: str, dst: str) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct().checkpoint(eager=True)
     nodes = e.select(F.col("a").alias("n")).unionAll(e.select(F.col("b").alias("n"))).distinct()
     reached = nodes.select(F.col("n").alias("src"), F.col("n").alias("dst"), F.lit(0).alias("hops"))
     reached = reached.checkpoint(eager=True)
     frontier = reached
-    for hop in range(1, max_rounds + 1):
+    hop = 0
+    while not frontier.isEmpty():
+        hop += 1
         step = (frontier.alias("f").join(e.alias("e"), F.col("f.dst") == F.col("e.a"))
                 .select(F.col("f.src").alias("src"), F.col("e.b").alias("dst")).distinct())
         step = (step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
                 .withColumn("hops", F.lit(hop)).checkpoint(eager=True))
-        if step.limit(1).count() == 0:
-            break
         reached = reached.unionAll(step).checkpoint(eager=True)
         frontier = step
     return reached.where(F.col("hops") > 0).select(

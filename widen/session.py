@@ -50,9 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder); the
-    context's checkpoint folder is pointed there when it is not yet set. Only
-    when neither is configured does it fall back to a folder inside the
-    session's warehouse, which is shared storage on a cluster.
+    context's checkpoint folder is pointed there when it is not yet set. When
+    neither is configured, a local session uses a folder inside its warehouse;
+    on a cluster that is an error, as executors may not share the warehouse.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -61,6 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         # the context appends a random sub-folder; its parent is the configured root
         root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
     if not current:
