@@ -22,13 +22,15 @@ from widen.llm.texts import by_bytes, utf8
 from widen.session import new_work_dir
 
 #: Bytes of a chunk of documents, and bytes of the corpus to each shard.
-CHUNK, SHARD = 2_000_000, 4_000_000
+CHUNK, SHARD = 2_000_000, 3_000_000
 #: Passages whose smallest hash is in more chunks than this are dealt out one by one: they can have
 #: too many different surroundings for one shard.
 COMMON = 2000
 #: Bytes that are hashed together; the rest of a passage is the choice of places for them.
 GRAM = 24
 P = 0x9E3779B97F4A7C15
+#: Bytes that are hashed at a time, few enough for a processor's cache.
+BLOCK = 1 << 14
 LAST = np.int64(2**63 - 1)
 
 
@@ -60,13 +62,13 @@ def passage_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.
     first place, number of passages and key of each run. Equal passages have equal keys."""
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
-    key = smallest(gram_hashes(data), length - GRAM + 1)
-    document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(key)]
-    inside = np.flatnonzero(bounds[1:][document] - np.arange(len(key)) >= length)
-    new = np.ones(len(inside), bool)
-    new[1:] = (np.diff(inside) > 1) | (key[inside[1:]] != key[inside[:-1]]) | (document[inside[1:]] != document[inside[:-1]])
-    first = np.flatnonzero(new)
-    return document[inside[first]], inside[first], np.diff(first, append=len(inside)), key[inside[first]]
+    key = np.concatenate([smallest(gram_hashes(data[at:at + BLOCK + length - 1]), length - GRAM + 1)
+                          for at in range(0, len(data) - length + 1, BLOCK)])
+    last = bounds[1:] - length + 1  # the first place where a document's next passage would cross its end
+    cuts = np.unique(np.concatenate([np.flatnonzero(key[1:] != key[:-1]) + 1, bounds[:-1], np.maximum(last, bounds[:-1])]))
+    document = np.searchsorted(bounds, cuts, "right") - 1
+    inside = np.flatnonzero(cuts < last[np.minimum(document, len(last) - 1)])
+    return document[inside], cuts[inside], cuts[inside + 1] - cuts[inside], key[cuts[inside]]
 
 
 def single_passages(data: np.ndarray, runs: tuple[np.ndarray, ...], common: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -82,6 +84,27 @@ def single_passages(data: np.ndarray, runs: tuple[np.ndarray, ...], common: np.n
         runs, (np.repeat(document[common], n), place, np.ones(len(place), np.int64), own), strict=True))
 
 
+def order_of(values: np.ndarray) -> np.ndarray:
+    """The places of non-negative values in rising order, equal ones in their own order.
+
+    Sorts values that carry their place in their last bits, which is much faster than sorting
+    places, as long as both fit into 64 bits.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(values, kind="stable")
+    return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
+
+
+def named(values: np.ndarray) -> tuple[np.ndarray, int]:
+    """Every value's name, from 1 on in rising order, and how many there are."""
+    order = order_of(values)
+    ordered = values[order]
+    names = np.empty(len(values), np.int64)
+    names[order] = count = np.cumsum(np.append(True, ordered[1:] != ordered[:-1])[:len(values)])
+    return names, int(count[-1]) if len(count) else 0
+
+
 def ranks(text: np.ndarray, covered: int, needed: int) -> np.ndarray:
     """The place of every suffix in sorted order, by difference-cover sorting.
 
@@ -90,33 +113,33 @@ def ranks(text: np.ndarray, covered: int, needed: int) -> np.ndarray:
     """
     n = len(text)
     padded = np.concatenate([text, np.zeros(4, np.int64)])
+    bits = int(padded.max()).bit_length()
     one, two, zero = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3), np.arange(0, n, 3)
     sample = np.concatenate([one, two])
-    top = int(padded.max(initial=0)) + 1
-    names = padded[sample] * top + padded[sample + 1]
-    if top ** 3 >= 2**63:
-        names = np.unique(names, return_inverse=True)[1]
-    distinct, names = np.unique(names * top + padded[sample + 2], return_inverse=True)
-    if len(distinct) < len(sample) and 3 * covered < needed:
-        names = ranks(names + 1, 3 * covered, needed)
+    pair = padded[:-1] << bits | padded[1:]  # names stay below 2^31
+    names, count = named(pair[sample] << bits | padded[sample + 2] if 3 * bits + n.bit_length() < 63 else
+                         named(pair[sample])[0] << bits | padded[sample + 2])
+    if count < len(sample) and 3 * covered < needed:
+        names = ranks(names, 3 * covered, needed) + 1
     rank = np.zeros(n + 4, np.int64)
-    rank[sample] = names + 1
+    rank[sample] = names
     # Merge: a remaining suffix compares with a sampled one by what stands before two ranked places.
-    scale = int(rank.max()) + 1
-    after_one = lambda at: padded[at] * scale + rank[at + 1]
-    zero = zero[np.argsort(after_one(zero), kind="stable")]
-    one, two = one[one < n], two
-    one, two = one[np.argsort(rank[one], kind="stable")], two[np.argsort(rank[two], kind="stable")]
-    first = np.unique(np.concatenate([padded[zero] * top + padded[zero + 1], padded[two] * top + padded[two + 1]]),
-                      return_inverse=True)[1]
-    pair_zero, pair_two = first[:len(zero)] * scale + rank[zero + 2], first[len(zero):] * scale + rank[two + 2]
+    size = int(rank.max()).bit_length()
+    after_one = lambda at: padded[at] << size | rank[at + 1]
+    zero = zero[order_of(after_one(zero))]
+    both = sample[sample < n]
+    both = both[order_of(rank[both])]
+    one, two = both[both % 3 == 1], both[both % 3 == 2]
+    pairs = pair[zero], pair[two]
+    if 2 * bits + size > 63:
+        pairs = np.split(named(np.concatenate(pairs))[0], [len(zero)])
+    pair_zero, pair_two = pairs[0] << size | rank[zero + 2], pairs[1] << size | rank[two + 2]
     before = np.searchsorted(after_one(one), after_one(zero)) + np.searchsorted(pair_two, pair_zero)
     place = np.empty(n, np.int64)
     place[zero] = np.arange(len(zero)) + np.maximum.accumulate(before)  # suffixes that agree may be out of order
     taken = np.zeros(n, bool)
     taken[place[zero]] = True
-    both = np.concatenate([one, two])
-    place[both[np.argsort(rank[both], kind="stable")]] = np.flatnonzero(~taken)
+    place[both] = np.flatnonzero(~taken)
     return place
 
 
@@ -128,7 +151,7 @@ def first_owners(snippets: list[bytes], owners: np.ndarray, length: int) -> np.n
     counts = sizes - length + 1
     starts = np.repeat(begins, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     symbols = text[:-8].astype(np.int64) + 1
-    order = np.argsort(ranks(symbols, 1, length)[starts])
+    order = order_of(ranks(symbols, 1, length)[starts])
     sorted_starts = starts[order]
     eight = np.ndarray(len(text) - 7, "<u8", text.tobytes(), strides=(1,))
     new = np.zeros(len(order), bool)
@@ -282,7 +305,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_column: str = "doc_i
     def remove(chunk: pa.Table, replies: pa.Table, verdicts: dict[int, bytes]) -> pa.Table:
         own = Chunk(chunk["value"][0].as_py(), length, shards)
         own.shared_runs(replies)
-        covered = np.zeros(len(own.data) + 1, np.int64)
+        starts, ends_at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         run_order = np.argsort(own.snippet_of_run, kind="stable")
         run_bounds = np.searchsorted(own.snippet_of_run[run_order], np.arange(len(own.snippets) + 1))
         for shard, at in own.by_shard(own.snippet_keys):
@@ -298,10 +321,10 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_column: str = "doc_i
             part = np.repeat((ends - n)[which], m) + np.arange(m.sum()) - np.repeat(np.cumsum(m) - m, m)
             runs = np.repeat(runs, m)
             earlier = owner[part] < own.ids[own.runs[0][runs]]
-            start = own.runs[1][runs[earlier]] + offset[part[earlier]]
-            covered += np.bincount(start, minlength=len(covered))
-            covered -= np.bincount(start + size[part[earlier]] + length - 1, minlength=len(covered))
-        gone = np.cumsum(covered[:-1]) > 0
+            starts.append(own.runs[1][runs[earlier]] + offset[part[earlier]])
+            ends_at.append(starts[-1] + size[part[earlier]] + length - 1)
+        begun, ended = (np.bincount(np.concatenate(at), minlength=len(own.data) + 1) for at in (starts, ends_at))
+        gone = np.cumsum(begun - ended)[:-1] > 0
         total = lambda flags: np.diff(np.append(0, np.cumsum(flags))[own.bounds])
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
