@@ -11,7 +11,7 @@ from widen.llm.contamination import contaminated_texts
 from widen.llm.labelled import held_out
 from widen.llm.neighbours import nearest_neighbours
 from widen.llm.packing import packed_sequences
-from widen.llm.pii import personal_data
+from widen.llm.pii import KINDS, personal_data
 from widen.llm.quality import quality_model, quality_scores
 from widen.llm.simhash import near_duplicates
 from widen.llm.suffixes import repeated_passages
@@ -95,9 +95,9 @@ def nearest_neighbours_job(spark: SparkSession, base: str) -> DataFrame:
 
 def personal_data_job(spark: SparkSession, base: str) -> DataFrame:
     """Where every document holds e-mail addresses, IP addresses, card and phone numbers."""
+    count = lambda kind: F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return personal_data(read(spark, base, "documents")).select(
-        "doc_id", *[F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-                    for k in ("email", "ip", "card", "phone")],
+        "doc_id", *map(count, KINDS),
         F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 

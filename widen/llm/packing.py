@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from widen.llm.texts import by_bytes
-from widen.llm.tokens import PRE_TOKEN, PairMerges, WordTokens, special_pattern
+from widen.llm.tokens import PairMerges, WordTokens, cut_and_merge, special_pattern
 
 #: Windows balanced at a time, and the longest piece that the ends of documents are cut into:
 #: many small pieces to a window make the windows nearly equal.
@@ -60,16 +60,8 @@ def balanced(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 def encode_parts(merges: PairMerges):
     """A function from texts to their token ids as little-endian 32-bit numbers."""
-    import regex
-
-    find = regex.compile(PRE_TOKEN).findall
-
     def resolve(parts: list[str]) -> list[bytes]:
-        if not parts:
-            return []
-        cut = [find(p) for p in parts]
-        distinct = list(set().union(*cut))
-        tokens, sizes = merges.merge(distinct)
+        cut, distinct, tokens, sizes = cut_and_merge(merges, parts)
         raw, ends = tokens.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
         ids = {t: raw[a:b] for t, a, b in zip(distinct, [0, *ends], ends)}.__getitem__
         return [b"".join(map(ids, c)) for c in cut]
@@ -135,9 +127,10 @@ def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
         of_special = {s: np.uint32(i).tobytes() for s, i in merges.special.items()}
 
         def encoded(texts: list[str]) -> Iterator[bytes]:
-            for text, values in zip(texts, words.values([t if not special or not special.search(t) else "" for t in texts]),
-                                    strict=True):
-                if text and not values:
+            marked = [special is not None and special.search(t) is not None for t in texts]
+            plain_texts = ["" if m else t for t, m in zip(texts, marked, strict=True)]
+            for text, mark, values in zip(texts, marked, list(words.values(plain_texts)), strict=True):
+                if mark:
                     cut = special.split(text)
                     plain = [b"".join(v) for v in words.values(cut[::2])]
                     values = [plain[0], *(x for s, p in zip(cut[1::2], plain[1:], strict=True) for x in (of_special[s], p))]

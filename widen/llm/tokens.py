@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRE_TOKENS = regex.compile(PRE_TOKEN).findall
 NO_RANK = np.int32(2**31 - 1)
 KNOWN_WORDS = 800_000
 
@@ -96,44 +97,44 @@ class WordTokens:
     """What `resolve` says of a text's parts, remembered by word.
 
     A pre-token always begins at a space that a non-space follows, so the parts between such
-    spaces can be looked up on their own; texts with other runs of spaces are one part.
-    `resolve` maps new parts to their values.
+    spaces can be looked up on their own; texts with other runs of spaces are one part. A word
+    stands for the part with its space before it, and a space and more for the part without.
     """
 
     def __init__(self, resolve):
         self.resolve, self.known = resolve, {}
 
-    def parts(self, text: str) -> list[str]:
-        if not text:
-            return []
-        if text[-1] == " " or "  " in text:
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
+    def words(self, text: str) -> list[str]:
+        if text[-1:] == " " or "  " in text:
+            return [" " + text]
+        words = text.split(" ")
+        words[0] = " " + words[0]
+        return words
 
-    def values(self, texts: list[str]) -> Iterator[list]:
+    def values(self, texts: list[str]) -> Iterator[map]:
         """For each text the values of its parts, in order."""
-        cut = [self.parts(t) for t in texts]
-        new = list(set().union(*cut).difference(self.known))
+        cut = [self.words(t) for t in texts]
+        new = set().union(*cut).difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
-            new = list(set().union(*cut))
-        self.known.update(zip(new, self.resolve(new), strict=True))
-        get = self.known.__getitem__
-        for parts in cut:
-            yield list(map(get, parts))
+            new = set().union(*cut)
+        self.known.update(zip(new, self.resolve([w[1:] if w[:1] == " " else " " + w for w in new]), strict=True))
+        for words in cut:
+            yield map(self.known.__getitem__, words)
+
+
+def cut_and_merge(merges: PairMerges, parts: list[str]) -> tuple[list[list[str]], list[str], np.ndarray, np.ndarray]:
+    """The pre-tokens of each part, the distinct ones, and their tokens and numbers of tokens."""
+    cut = list(map(PRE_TOKENS, parts))
+    distinct = list(set().union(*cut))
+    return cut, distinct, *merges.merge(distinct)
 
 
 def count_parts(merges: PairMerges):
     """A function from texts to their numbers of tokens."""
-    find = regex.compile(PRE_TOKEN).findall
-
     def resolve(parts: list[str]) -> list[int]:
-        if not parts:
-            return []
-        cut = [find(p) for p in parts]
-        distinct = list(set().union(*cut))
-        count = dict(zip(distinct, merges.merge(distinct)[1].tolist(), strict=True)).__getitem__
+        cut, distinct, _, sizes = cut_and_merge(merges, parts)
+        count = dict(zip(distinct, sizes.tolist(), strict=True)).__getitem__
         return [sum(map(count, c)) for c in cut]
 
     return resolve
