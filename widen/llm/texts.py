@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
