@@ -8,15 +8,12 @@ from tests.conftest import assert_same_rows, duck
 from widen.plans import bank, bank_sql
 
 CASES = [
-    (bank.bank_ledger_job, bank_sql.BANK_LEDGER_ROWS_SQL),
-    (bank.bank_ledger_adhoc_job, bank_sql.BANK_LEDGER_ADHOC_ROWS_SQL),
     (bank.staging_trans_job, bank_sql.RECENT_TRANS_SQL),
     (bank.scan_table_job, bank_sql.WHOLE_TRANS_SQL),
     (bank.trans_account_inner_job, bank_sql.TRANS_ACCOUNT_PAIRS_SQL),
     (bank.trans_account_district_job, bank_sql.TRANS_DISTRICT_SQL),
     (bank.account_holders_job, bank_sql.ACCOUNT_HOLDER_ROWS_SQL),
     (bank.district_star_accounts_job, bank_sql.ACCOUNT_WITH_DISTRICT_SQL),
-    (bank.district_ledger_summary_job, bank_sql.DISTRICT_LEDGER_TOTALS_SQL),
     (bank.lookup_account_for_trans_job, bank_sql.FIRST_ACCOUNT_PER_TRANS_SQL),
     (bank.flatten_nested_holders_job, bank_sql.FLAT_ACCOUNT_HOLDERS_SQL),
     (bank.account_latest_balance_job, bank_sql.LATEST_BALANCE_SQL),

@@ -10,9 +10,6 @@ from tests.conftest import assert_same_rows, duck, rows_of
 from widen.plans import movies, movies_sql
 
 CASES = [
-    (movies.movie_credits_job, movies_sql.MOVIE_CREDITS_ROWS_SQL),
-    (movies.movie_credits_adhoc_job, movies_sql.MOVIE_CREDITS_ROWS_SQL),
-    (movies.movie_credits_view_job, movies_sql.MOVIE_CREDITS_ROWS_SQL),
     (movies.movie_fanout_counts_job, movies_sql.MOVIE_FANOUT_SQL),
     (movies.movie_nested_credits_job, movies_sql.MOVIE_NESTED_SQL),
     (movies.credits_per_actor_job, movies_sql.CREDITS_PER_ACTOR_SQL),

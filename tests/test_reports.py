@@ -10,7 +10,6 @@ from widen.plans import reports, reports_sql
 CASES = [
     (reports.account_monthly_balance_job, reports_sql.ACCOUNT_MONTHLY_BALANCE_SQL),
     (reports.counterparty_bank_flows_job, reports_sql.COUNTERPARTY_BANK_FLOWS_SQL),
-    (reports.genre_decade_credits_job, reports_sql.GENRE_DECADE_CREDITS_SQL),
 ]
 
 

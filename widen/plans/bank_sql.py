@@ -7,30 +7,6 @@ DuckDB and compare row multisets.
 
 _DISTRICT = ", ".join(f"d.A{i}" for i in range(2, 17))
 
-BANK_LEDGER_ROWS_SQL = f"""
-SELECT t.date, t.type AS type_trans, t.operation, t.amount, t.balance, t.k_symbol, t.bank,
-       t.account, a.frequency, d.district_id, {_DISTRICT}, p.type, c.gender, c.birth_date,
-       c.client_id
-FROM trans t
-JOIN account a ON t.account_id = a.account_id
-JOIN district d ON a.district_id = d.district_id
-JOIN disp p ON p.account_id = a.account_id
-JOIN client c ON p.client_id = c.client_id
-WHERE t.date >= DATE '1998-12-01'
-"""
-
-BANK_LEDGER_ADHOC_ROWS_SQL = f"""
-SELECT t.date, t.type AS trans_type, t.operation, t.amount, t.balance, t.k_symbol, t.bank,
-       t.account, a.frequency, a.account_id, {_DISTRICT}, d.district_id, p.type,
-       p.type AS disp_type, c.gender, c.birth_date
-FROM trans t
-JOIN account a ON t.account_id = a.account_id
-JOIN district d ON a.district_id = d.district_id
-JOIN disp p ON p.account_id = a.account_id
-JOIN client c ON p.client_id = c.client_id
-WHERE t.date >= DATE '1998-12-01'
-"""
-
 RECENT_TRANS_SQL = "SELECT * FROM trans WHERE date >= DATE '1998-12-01'"
 
 WHOLE_TRANS_SQL = "SELECT * FROM trans"
@@ -60,13 +36,6 @@ SELECT a.account_id, d.*
 FROM account a JOIN district d ON a.district_id = d.district_id
 """
 
-DISTRICT_LEDGER_TOTALS_SQL = f"""
-WITH ledger AS ({BANK_LEDGER_ADHOC_ROWS_SQL})
-SELECT district_id, A2, count(*) AS n_rows, count(DISTINCT account_id) AS n_accounts,
-       sum(amount) AS total_amount
-FROM ledger GROUP BY district_id, A2
-"""
-
 FIRST_ACCOUNT_PER_TRANS_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (

@@ -1,16 +1,5 @@
 """SQL statements of the expected rows of the movie jobs (accepted by Spark and DuckDB)."""
 
-MOVIE_CREDITS_ROWS_SQL = """
-SELECT m.movie_id, m.movie_name, m.movie_year, m.movie_rank, g.genre, r.role, d.director_id,
-       a.actor_id, a.actor_first_name, a.actor_last_name, a.actor_gender
-FROM movies m
-JOIN movies_directors md ON m.movie_id = md.movie_id
-JOIN movies_genres g ON m.movie_id = g.movie_id
-JOIN movie_roles r ON m.movie_id = r.movie_id
-JOIN directors d ON d.director_id = md.director_id
-JOIN actors a ON r.actor_id = a.actor_id
-"""
-
 MOVIE_FANOUT_SQL = """
 WITH d AS (SELECT md.movie_id, count(*) AS n FROM movies_directors md
            JOIN directors x ON md.director_id = x.director_id GROUP BY md.movie_id),

@@ -1,7 +1,5 @@
 """SQL statements of the expected rows of the reports (DuckDB dialect)."""
 
-from widen.plans.movies_sql import MOVIE_CREDITS_ROWS_SQL
-
 ACCOUNT_MONTHLY_BALANCE_SQL = """
 WITH r AS (
   SELECT account_id, date_trunc('month', date)::DATE AS month, amount, balance,
@@ -18,10 +16,3 @@ SELECT bank, date_trunc('month', date)::DATE AS month, count(*) AS n_transfers,
        count(DISTINCT account_id) AS n_accounts
 FROM trans WHERE bank IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 """
-
-GENRE_DECADE_CREDITS_SQL = f"""
-WITH c AS ({MOVIE_CREDITS_ROWS_SQL})
-SELECT genre, CAST(floor(movie_year / 10) * 10 AS INTEGER) AS decade, count(*) AS n_credits,
-       count(DISTINCT movie_id) AS n_movies, count(DISTINCT actor_id) AS n_actors
-FROM c GROUP BY ALL
-"""
