@@ -61,3 +61,12 @@ def test_link_checks_partition_rows(spark, odd):
     actor_ids = {r[0] for r in t["actors"].select("actor_id").collect()}
     want_roles = [tuple(r) for r in t["movie_roles"].collect() if r["movie_id"] in movie_ids and r["actor_id"] in actor_ids]
     assert sorted(map(tuple, movie_passing["movie_roles"].collect()), key=repr) == sorted(want_roles, key=repr)
+
+
+def test_every_link_row_is_passed_on_or_quarantined(spark, odd):
+    broken = {(r["source"], r["row_id"]) for r in quality.validate_bank_links_job(spark, odd).collect()}
+    for table, key in (("disp", "disp_id"), ("client", "client_id")):
+        passed = {r[0] for r in spark.table(f"{table}_linked").select(key).collect()}
+        held = {row for source, row in broken if source == table}
+        everything = {r[0] for r in spark.read.parquet(f"{odd}/{table}.parquet").select(key).collect()}
+        assert passed | held == everything

@@ -131,3 +131,23 @@ def test_incremental_runs_match_whole_table(spark, odd, tmp_path, kind):
     for r in got:
         w = last[(r["trans_id"], r["client_id"])]
         assert (r["amount"], r["date"], r["type_trans"], r["balance"]) == (w["amount"], w["date"], w["type_trans"], w["balance"])
+
+
+def test_later_version_wins_in_one_run_and_in_several(spark, odd, tmp_path):
+    """The file that comes last in table order arrives first."""
+    dest = str(tmp_path / "base")
+    parts = stage(spark, odd, dest, "trans")
+    arrive(dest, "trans", parts[-1], len(parts) - 1)
+    for i, part in enumerate(parts[:-1]):
+        incremental.run_ledger_increment(spark, dest, "several_runs", str(tmp_path / "several"))
+        arrive(dest, "trans", part, i)
+    several = incremental.run_ledger_increment(spark, dest, "several_runs", str(tmp_path / "several"))
+    once = incremental.run_ledger_increment(spark, dest, "one_run", str(tmp_path / "once"))
+    booking = ["trans_id", "client_id", "date", "type_trans", "amount", "balance"]
+    assert rows_of(several.select(booking)) == rows_of(once.select(booking))
+
+
+def test_jobs_keep_their_tables_between_calls(spark, odd, monkeypatch):
+    first = rows_of(incremental.bank_ledger_incremental_job(spark, odd))
+    monkeypatch.setattr(incremental, "bank_ledger", None)  # nothing new, so nothing is built
+    assert rows_of(incremental.bank_ledger_incremental_job(spark, odd)) == first

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from widen.plans.bank import DEFAULT_CUTOFF, bank_ledger
-from widen.plans.materialize import upsert_table
-from widen.session import new_work_dir
+from widen.plans.materialize import reattach_table, swap_table_contents
+from widen.session import lasting_state
 from widen.sources.tables import read_tables
 from widen.streaming.jobs import start_movie_credits
 from widen.streaming.sources import read_stream
@@ -29,16 +29,23 @@ from widen.streaming.sources import read_stream
 LEDGER_KEY = ["trans_id", "client_id"]
 
 
-def latest_ledger_rows(trans_batch: DataFrame, dims: dict[str, DataFrame], cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Ledger rows of a batch of positioned transactions, one per (trans_id, client_id):
-    the one from the last transaction row in table order (file, then row index)."""
-    rows = bank_ledger(trans_batch, dims["account"], dims["district"], dims["disp"], dims["client"],
-                       cutoff, carry=("trans_id", "_file", "_row"))
-    values = [c for c in rows.columns if c not in ("_file", "_row")]
-    best = F.max(F.struct("_file", "_row", F.struct(*values).alias("v"))).alias("b")
+POSITION = ["_file", "_row"]
+
+
+def last_in_table_order(rows: DataFrame) -> DataFrame:
+    """One row per (trans_id, client_id): the one from the last transaction row in table order
+    (file name, then row index). As the position is stored too, it decides alike within a run and
+    between runs."""
+    best = F.max(F.struct(*POSITION, F.struct(*rows.columns).alias("v"))).alias("b")
     return rows.groupBy(*LEDGER_KEY).agg(best).select("b.v.*")
 
 
+def ledger_rows(trans_batch: DataFrame, dims: dict[str, DataFrame], cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Ledger rows of a batch of positioned transactions, with their positions."""
+    return bank_ledger(trans_batch, dims["account"], dims["district"], dims["disp"], dims["client"],
+                       cutoff, carry=("trans_id", *POSITION))
+
+
 def start_ledger_increments(spark: SparkSession, base: str, table_name: str, versions_root: str,
                             checkpoint_dir: str, cutoff: str = DEFAULT_CUTOFF,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -47,7 +54,10 @@ def start_ledger_increments(spark: SparkSession, base: str, table_name: str, ver
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         dims = read_tables(spark, base, ("account", "district", "disp", "client"))
-        upsert_table(spark, table_name, latest_ledger_rows(batch, dims, cutoff), LEDGER_KEY, versions_root)
+        rows = ledger_rows(batch, dims, cutoff)
+        if spark.catalog.tableExists(table_name):
+            rows = spark.table(table_name).unionByName(rows)
+        swap_table_contents(spark, table_name, last_in_table_order(rows), versions_root)
 
     return (trans.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
@@ -56,12 +66,13 @@ def start_ledger_increments(spark: SparkSession, base: str, table_name: str, ver
 def run_ledger_increment(spark: SparkSession, base: str, table_name: str, state_dir: str,
                          cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """One incremental run of the ledger; ``state_dir`` holds progress and versions."""
+    reattach_table(spark, table_name, f"{state_dir}/versions")
     query = start_ledger_increments(spark, base, table_name, f"{state_dir}/versions",
                                     f"{state_dir}/checkpoint", cutoff)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.table(table_name)
+    return spark.table(table_name).drop(*POSITION)
 
 
 def run_credits_increment(spark: SparkSession, base: str, table_name: str, state_dir: str) -> DataFrame:
@@ -77,21 +88,11 @@ def run_credits_increment(spark: SparkSession, base: str, table_name: str, state
     return spark.table(table_name)
 
 
-def bank_ledger_incremental_job(spark: SparkSession, base: str, table_name: str = "bank_ledger_live") -> DataFrame:
-    """Fresh incremental ledger over the transactions present now, run twice:
-    the second run finds nothing new and leaves the table unchanged."""
-    state = new_work_dir(spark, "bank_ledger_incremental")
-    if spark.catalog.tableExists(table_name):
-        spark.sql(f"DROP TABLE `{table_name}`")
-    run_ledger_increment(spark, base, table_name, state)
-    return run_ledger_increment(spark, base, table_name, state)
-
-
-def movie_credits_incremental_job(spark: SparkSession, base: str,
-                                  table_name: str = "movie_credits_live") -> DataFrame:
-    """Fresh incremental credits table over the role rows present now, run twice."""
-    state = new_work_dir(spark, "movie_credits_incremental")
-    if spark.catalog.tableExists(table_name):
-        spark.sql(f"DROP TABLE `{table_name}`")
-    run_credits_increment(spark, base, table_name, state)
-    return run_credits_increment(spark, base, table_name, state)
+def bank_ledger_incremental_job(spark: SparkSession, base: str, name: str = "bank_ledger_live") -> DataFrame:
+    """Bring the ledger over ``base`` up to date: only transactions that came since the last call are read."""
+    return run_ledger_increment(spark, base, *lasting_state(spark, name, base))
+
+
+def movie_credits_incremental_job(spark: SparkSession, base: str, name: str = "movie_credits_live") -> DataFrame:
+    """Bring the credits table over ``base`` up to date with the role rows that came since the last call."""
+    return run_credits_increment(spark, base, *lasting_state(spark, name, base))

@@ -90,3 +90,14 @@ def upsert_table(spark: SparkSession, name: str, updates: DataFrame, keys: list[
     else:
         merged = updates
     return swap_table_contents(spark, name, merged, versions_root)
+
+
+def reattach_table(spark: SparkSession, name: str, versions_root: str) -> None:
+    """Register table ``name`` again from its newest complete version, if the catalog has lost it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(versions_root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not spark.catalog.tableExists(name) and files.exists(path):
+        versions = [status.getPath() for status in files.listStatus(path)]
+        complete = sorted(v.toString() for v in versions if files.exists(v.suffix("/_SUCCESS")))
+        if complete:
+            spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{complete[-1]}'")

@@ -171,17 +171,23 @@ def validate_trans_job(spark: SparkSession, base: str) -> DataFrame:
     return validate_trans_tables(spark, base)[1]
 
 
+def store_checked_links(passing: dict[str, DataFrame], orphans: DataFrame, quarantine_table: str) -> DataFrame:
+    """Store each table's passing rows as ``<table>_linked`` and the broken links; returns the latter."""
+    for name, rows in passing.items():
+        store_table(rows, f"{name}_linked")
+    return store_table(orphans, quarantine_table)
+
+
 def validate_bank_links_job(spark: SparkSession, base: str,
                             quarantine_table: str = "bank_link_quarantine") -> DataFrame:
-    t = read_tables(spark, base, ("account", "district", "disp", "client"))
-    return store_table(bank_link_orphans(t["account"], t["district"], t["disp"], t["client"]),
-                       quarantine_table)
+    """Pass rows on whose links all lead somewhere; return the quarantine of the others."""
+    sides = list(read_tables(spark, base, ("account", "district", "disp", "client")).values())
+    return store_checked_links(bank_rows_passing_links(*sides), bank_link_orphans(*sides), quarantine_table)
 
 
 def validate_movie_links_job(spark: SparkSession, base: str,
                              quarantine_table: str = "movie_link_quarantine") -> DataFrame:
-    t = read_tables(spark, base, ("movies", "directors", "actors", "movies_directors",
-                                  "movies_genres", "movie_roles", "directors_genres"))
-    return store_table(movie_link_orphans(t["movies"], t["directors"], t["actors"], t["movies_directors"],
-                                          t["movies_genres"], t["movie_roles"], t["directors_genres"]),
-                       quarantine_table)
+    """Pass link rows on that name known movies, directors and actors; return the quarantine of the others."""
+    sides = list(read_tables(spark, base, ("movies", "directors", "actors", "movies_directors",
+                                           "movies_genres", "movie_roles", "directors_genres")).values())
+    return store_checked_links(movie_rows_passing_links(*sides), movie_link_orphans(*sides), quarantine_table)

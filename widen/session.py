@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,3 +74,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run's state or output."""
     return f"{checkpoint_root(spark)}/widen/{purpose}/{uuid.uuid4().hex}"
+
+
+def lasting_state(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
+    """(table, folder) in which a job that keeps ``name`` current over ``base`` finds its earlier runs."""
+    table = f"{name}_{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
+    return table, f"{checkpoint_root(spark)}/widen/lasting/{table}"

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from widen.plans.bank import DEFAULT_CUTOFF, bank_ledger, lookup_account_for_trans
-from widen.plans.materialize import upsert_table
+from widen.plans.materialize import reattach_table, upsert_table
 from widen.plans.movies import movie_credits
 from widen.plans.quality import check_trans
-from widen.session import new_work_dir
+from widen.session import lasting_state, new_work_dir
 from widen.sources.tables import read_table, read_tables
 from widen.streaming.sources import read_stream
 
@@ -167,9 +167,9 @@ def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
     return spark.read.parquet(folder).select(*columns)
 
 
-def stream_latest_balance_job(spark: SparkSession, base: str, table_name: str = "account_latest_balance_live") -> DataFrame:
-    work = new_work_dir(spark, "stream_latest_balance")
-    if spark.catalog.tableExists(table_name):
-        spark.sql(f"DROP TABLE `{table_name}`")
-    _run(start_latest_balance(spark, base, table_name, f"{work}/versions", f"{work}/checkpoint"))
+def stream_latest_balance_job(spark: SparkSession, base: str, name: str = "account_latest_balance_live") -> DataFrame:
+    """Bring the balances over ``base`` up to date; a later call goes on where this one stopped."""
+    table_name, state = lasting_state(spark, name, base)
+    reattach_table(spark, table_name, f"{state}/versions")
+    _run(start_latest_balance(spark, base, table_name, f"{state}/versions", f"{state}/checkpoint"))
     return spark.table(table_name)
