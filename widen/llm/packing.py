@@ -122,19 +122,21 @@ def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = PairMerges(vocabulary)
-        words, special = WordTokens(encode_parts(merges)), special_pattern(merges.special)
+        words = WordTokens(encode_parts(merges), special_pattern(merges.special))
         packer, end = Packer(capacity, TaskContext.get().partitionId() << 33), np.uint32(end_id).tobytes()
         of_special = {s: np.uint32(i).tobytes() for s, i in merges.special.items()}
 
         def encoded(texts: list[str]) -> Iterator[bytes]:
-            marked = [special is not None and special.search(t) is not None for t in texts]
-            plain_texts = ["" if m else t for t, m in zip(texts, marked, strict=True)]
-            for text, mark, values in zip(texts, marked, list(words.values(plain_texts)), strict=True):
-                if mark:
-                    cut = special.split(text)
-                    plain = [b"".join(v) for v in words.values(cut[::2])]
-                    values = [plain[0], *(x for s, p in zip(cut[1::2], plain[1:], strict=True) for x in (of_special[s], p))]
-                yield b"".join(values) + end
+            plain = list(map(words.plain, texts))
+            values, at, begins = words.look_up([t if p else "" for t, p in zip(texts, plain, strict=True)])
+            sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
+            n = sizes[at]
+            ends = np.cumsum(n)
+            place = np.repeat((np.cumsum(sizes) - sizes)[at] - (ends - n), n) + np.arange(n.sum())
+            ids = np.frombuffer(b"".join(values), "<u4")[place].tobytes()
+            bounds = (4 * np.append(0, ends)[begins]).tolist()
+            for text, p, a, b in zip(texts, plain, bounds, bounds[1:]):
+                yield (ids[a:b] if p else b"".join(of_special.get(x, x) for x in words.pieces(text))) + end
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*rows, strict=True))

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -93,34 +94,40 @@ class PairMerges:
         return tokens, counts
 
 
+FIRST = "\x01"  # marks a text's first word, which has no space before it
+
+
 class WordTokens:
     """What `resolve` says of a text's parts, remembered by word.
 
-    A pre-token always begins at a space that a non-space follows, so the parts between such
-    spaces can be looked up on their own; texts with other runs of spaces are one part. A word
-    stands for the part with its space before it, and a space and more for the part without.
+    A pre-token always begins at a space that a non-space follows, so the words between such
+    spaces can be looked up on their own, each distinct one once in a batch. Texts with other runs
+    of spaces, with the mark of first words or with special strings are not `plain`.
     """
 
-    def __init__(self, resolve):
-        self.resolve, self.known = resolve, {}
+    def __init__(self, resolve, special: regex.Pattern | None):
+        self.resolve, self.special, self.known = resolve, special, {}
 
-    def words(self, text: str) -> list[str]:
-        if text[-1:] == " " or "  " in text:
-            return [" " + text]
-        words = text.split(" ")
-        words[0] = " " + words[0]
-        return words
+    def plain(self, text: str) -> bool:
+        return not (text[-1:] == " " or "  " in text or FIRST in text or (self.special and self.special.search(text)))
 
-    def values(self, texts: list[str]) -> Iterator[map]:
-        """For each text the values of its parts, in order."""
-        cut = [self.words(t) for t in texts]
-        new = set().union(*cut).difference(self.known)
+    def look_up(self, texts: list[str]) -> tuple[list, np.ndarray, np.ndarray]:
+        """Values of the distinct words, the place in them of every word, and where each text's words begin."""
+        words = pc.split_pattern(pa.array([FIRST + t for t in texts], pa.large_string()), " ")
+        coded = words.flatten().dictionary_encode()
+        names = coded.dictionary.to_pylist()
+        new = [w for w in names if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
-            new = set().union(*cut)
-        self.known.update(zip(new, self.resolve([w[1:] if w[:1] == " " else " " + w for w in new]), strict=True))
-        for words in cut:
-            yield map(self.known.__getitem__, words)
+            new = names
+        self.known.update(zip(new, self.resolve([w[1:] if w[0:1] == FIRST else " " + w for w in new]), strict=True))
+        return list(map(self.known.__getitem__, names)), coded.indices.to_numpy(), words.offsets.to_numpy()
+
+    def pieces(self, text: str) -> list:
+        """Values of a text that isn't plain, with the special strings between them."""
+        cut = self.special.split(text) if self.special else [text]
+        cut[::2] = self.resolve(cut[::2])
+        return cut
 
 
 def cut_and_merge(merges: PairMerges, parts: list[str]) -> tuple[list[list[str]], list[str], np.ndarray, np.ndarray]:
@@ -159,14 +166,16 @@ def token_counts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = PairMerges(vocabulary)
-        words, special = WordTokens(count_parts(merges)), special_pattern(merges.special)
+        words = WordTokens(count_parts(merges), special_pattern(merges.special))
         for batch in by_bytes(batches, 1):
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            cut = [special.split(t) if special and special.search(t) else None for t in texts]
-            tokens = [sum(v) for v in words.values([t if c is None else "" for t, c in zip(texts, cut, strict=True)])]
-            for i, c in enumerate(cut):
-                if c is not None:
-                    tokens[i] = len(c) // 2 + sum(map(sum, words.values(c[::2])))
+            plain = list(map(words.plain, texts))
+            values, at, begins = words.look_up([t if p else "" for t, p in zip(texts, plain, strict=True)])
+            tokens = np.add.reduceat(np.array(values)[at], begins[:-1]).tolist()
+            for i, p in enumerate(plain):
+                if not p:
+                    pieces = words.pieces(texts[i])
+                    tokens[i] = sum(pieces[::2]) + len(pieces) // 2
             sizes = [len(t.encode("utf-8", "replace")) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64()),
