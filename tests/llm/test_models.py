@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from widen.llm import toxicity
 from widen.llm.jobs import nearest_neighbours_job, quality_job, toxicity_job
 from widen.llm.neighbours import nearest_neighbours
 
@@ -17,6 +18,17 @@ def test_scores_rank_held_out_texts(spark, small, job, label, least):
     assert np.mean(yes[:, None] > no) > least
 
 
+def test_quoted_insults_stay_toxic_words():
+    # Made-up texts for the test; one ordinary text quotes both insults.
+    texts = [f"day{i} was fine with tea{i} and bread" for i in range(400)]
+    texts[::8] = [f"you{i} blockhead and you{i} numbskull" for i in range(50)]
+    texts[3::8] = [f"go{i} blockhead or go{i} numbskull" for i in range(50)]
+    labels = [int("blockhead" in t) for t in texts]
+    texts[5] = "they said blockhead and numbskull"
+    toxic = toxicity.learn(texts, labels)[1]
+    assert b"blockhead" in toxic and b"numbskull" in toxic and b"bread" not in toxic
+
+
 def test_recall(spark, small):
     folder = small.replace("sf0.001", "sf0.1")
     table = spark.read.parquet(f"{folder}/embeddings.parquet").toPandas()

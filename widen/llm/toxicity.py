@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,9 +16,10 @@ from widen.llm.labelled import training_sample
 WINDOW = 48
 LEVEL = 9
 ORDINARY_BYTES, TOXIC_BYTES = 8192, 4096
-#: A word goes into the toxic samples if it begins with so many bytes that no word of ordinary texts
-#: begins with, while toxic ones have them in this many different places, told by the word before.
-BEGINNINGS, PLACES = range(4, 11), 4
+#: A word goes into the toxic samples if it has a beginning of so many bytes that toxic texts hold in
+#: this many different places, told by the word before, and this many times as often as ordinary ones.
+#: Rates are compared, as some ordinary texts quote such words or are labelled wrongly.
+BEGINNINGS, PLACES, TIMES = range(4, 11), 4, 20
 WORD = regex.compile(rb"[0-9A-Za-z\x80-\xFF]+")
 
 
@@ -68,18 +70,25 @@ def calibrate(distances: np.ndarray, label: np.ndarray) -> np.ndarray:
     return w
 
 
-def learn(texts: list[str], labels: list[int]) -> tuple[bytes, bytes, list[float]]:
-    """Dictionaries from three quarters of the texts, and the calibration from the others."""
-    fit = [(words(t), y) for i, (t, y) in enumerate(zip(texts, labels, strict=True)) if i % 4]
-    known = {g for w in set().union(*(own for own, y in fit if not y)) for g in beginnings(w)}
+def typical_beginnings(fit: list[tuple[list[bytes], int]]) -> set[bytes]:
+    """Beginnings of words that mark toxic texts, from the words and label of every text."""
     after: dict[bytes, set[bytes]] = {}
     for own, y in fit:
         if y:
             for before, word in zip([b"", *own], own):
                 for piece in beginnings(word):
-                    if piece not in known:
-                        after.setdefault(piece, set()).add(before + word)
-    typical = {g for g, places in after.items() if len(places) >= PLACES}
+                    after.setdefault(piece, set()).add(before + word)
+    common = {g for g, places in after.items() if len(places) >= PLACES}
+    texts, holding = Counter(bool(y) for _, y in fit), (Counter(), Counter())
+    for own, y in fit:
+        holding[bool(y)].update({g for w in set(own) for g in beginnings(w)} & common)
+    return {g for g in common if holding[1][g] * texts[False] >= TIMES * holding[0][g] * texts[True]}
+
+
+def learn(texts: list[str], labels: list[int]) -> tuple[bytes, bytes, list[float]]:
+    """Dictionaries from three quarters of the texts, and the calibration from the others."""
+    fit = [(words(t), y) for i, (t, y) in enumerate(zip(texts, labels, strict=True)) if i % 4]
+    typical = typical_beginnings(fit)
     picked = [b" " + w + b" " for own, y in fit if y for w in own if not typical.isdisjoint(beginnings(w))]
     toxic = train_dictionary(TOXIC_BYTES, [b"".join(picked[i:i + 4]) for i in range(0, len(picked), 4)])
     usual = [b" ".join(own[i:i + 8]) for own, y in fit if not y for i in (0, len(own) // 2)]
