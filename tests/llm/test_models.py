@@ -29,6 +29,13 @@ def test_quoted_insults_stay_toxic_words():
     assert b"blockhead" in toxic and b"numbskull" in toxic and b"bread" not in toxic
 
 
+def test_toxic_words_count_wherever_they_stand():
+    both = toxicity.Dictionaries(b"", b" blockheadnumbskull ")
+    filler = "qzjxvkwpfygu0817264935" * 8
+    saved = [both.distances(f"{filler[:n]} blockheadnumbskull {filler[n:]}")[1] for n in range(100)]
+    assert min(saved) >= saved[0] > 0
+
+
 def test_recall(spark, small):
     folder = small.replace("sf0.001", "sf0.1")
     table = spark.read.parquet(f"{folder}/embeddings.parquet").toPandas()

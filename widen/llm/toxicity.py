@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 
 from widen.llm.labelled import training_sample
 
+#: Bytes of a window, and from one window's start to the next: windows overlap by half, so any word of
+#: up to that many bytes lies whole in one of them.
 WINDOW = 48
+STEP = WINDOW // 2
 LEVEL = 9
 ORDINARY_BYTES, TOXIC_BYTES = 8192, 4096
 #: A word goes into the toxic samples if it has a beginning of so many bytes that toxic texts hold in
@@ -52,11 +55,11 @@ class Dictionaries:
         """Bytes that the toxic dictionary saves over all windows of a text: mean and greatest."""
         data = text.encode("utf-8", "replace").lower()
         plain, toxic, total, most = self.plain.compress, self.toxic.compress, 0, 0
-        for i in range(0, len(data), WINDOW):
+        for i in range(0, len(data), STEP):
             window = data[i:i + WINDOW]
             saved = len(plain(window)) - len(toxic(window))
             total, most = total + saved, max(most, saved)
-        return total / max(1, -(-len(data) // WINDOW)), float(most)
+        return total / max(1, -(-len(data) // STEP)), float(most)
 
 
 def calibrate(distances: np.ndarray, label: np.ndarray) -> np.ndarray:
