@@ -25,15 +25,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
     return good_enough(docs, quality_model(docs, read(spark, base, "labels")))
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """`docs` with a number for every row (key), which tells rows apart whose ids repeat or are NULL.
+
+    The rows are stored with it, as a second evaluation of `docs` might number them differently.
+    """
+    path = new_work_dir(spark, "numbered")
+    docs.withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates.
+    """Keeps one row of each group of near duplicates: the one with the smallest id.
 
-    Rows with a NULL id can't be told apart and stay; of rows that repeat an id one stays.
+    Only texts decide what is a duplicate, so rows that share an id or have none are judged like
+    all others; a row without an id is kept only if its whole group has none.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"))
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    rows = numbered(spark, docs)
+    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key")
+    groups = near_duplicates(rows.select(place.alias("place"), "text"), id_column="place")
+    others = groups.where("place.key != component_id.key").select("place.key")
+    return rows.join(others, "key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -68,3 +68,10 @@ def test_pipeline_stages(spark, odd):
         left = docs.count()
     assert left > 500
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd).select("doc_id").distinct().count() == left
+
+
+def test_near_duplicates_go_by_text_where_ids_repeat_or_lack(spark, odd):
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(4)]
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[2]), (5, texts[2]), (None, texts[2]), (None, texts[3]), (None, texts[3])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), odd).collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(7, texts[0]), (7, texts[1]), (5, texts[2]), (None, texts[3])]
