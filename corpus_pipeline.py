@@ -49,9 +49,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drops documents with passages of benchmark items."""
-    found = contaminated_texts(docs, read(spark, base, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drops the rows whose own text has passages of benchmark items, whatever their id."""
+    rows = numbered(spark, docs)
+    found = contaminated_texts(rows, read(spark, base, "benchmark"), id_column="key")
+    return rows.join(found.where("n_hit > 0").select("key"), "key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -75,3 +75,10 @@ def test_near_duplicates_go_by_text_where_ids_repeat_or_lack(spark, odd):
     rows = [(7, texts[0]), (7, texts[1]), (7, texts[2]), (5, texts[2]), (None, texts[2]), (None, texts[3]), (None, texts[3])]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), odd).collect()
     assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(7, texts[0]), (7, texts[1]), (5, texts[2]), (None, texts[3])]
+
+
+def test_benchmark_passages_go_by_text_where_ids_repeat_or_lack(spark, odd):
+    item = spark.read.parquet(f"{odd}/benchmark.parquet").where("length(text) > 100").first()["text"]
+    rows = [(None, f"before {item} after"), (None, "a clean text"), (7, item), (7, "another clean text")]
+    kept = corpus_pipeline.drop_benchmark_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), odd).collect()
+    assert {tuple(r) for r in kept} == {rows[1], rows[3]} and len(kept) == 2
