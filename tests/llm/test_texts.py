@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from widen.llm import pii
 from widen.llm.jobs import URL_RULES, vocabulary
+from widen.llm.labelled import training_sample
 from widen.llm.packing import packed_sequences
 from widen.llm.simhash import covering_masks, near_duplicates
 from widen.llm.tokens import token_counts
@@ -105,3 +106,11 @@ def test_field_adds_what_patterns_miss():
 
 def test_personal_data_of_odd_texts(docs):
     assert all(r["base"] == r["spans"] == [] for r in pii.personal_data(docs).where("doc_id != 7").collect())
+
+
+def test_training_sample_is_bounded_where_ids_repeat(spark):
+    docs = spark.createDataFrame([(i % 3, f"text {i // 2}") for i in range(120)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "1 as label")
+    assert training_sample(docs, labels, "label", 10).count() == 10
+    every = sorted(r["text"] for r in training_sample(docs, labels, "label", 1000).collect())
+    assert every == sorted(r["text"] for r in docs.distinct().collect())
