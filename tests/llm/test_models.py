@@ -1,12 +1,13 @@
 """Classifiers by held-out accuracy, neighbours by recall, and the pipeline from end to end."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from widen.llm import toxicity
 from widen.llm.jobs import nearest_neighbours_job, quality_job, toxicity_job
-from widen.llm.neighbours import nearest_neighbours
+from widen.llm.neighbours import LEAST, SHARE, nearest_neighbours
 
 
 @pytest.mark.parametrize("job,label,least", [(quality_job, "quality", 0.97), (toxicity_job, "toxic", 0.85)])
@@ -48,6 +49,20 @@ def test_recall(spark, small):
     assert hits >= 0.9 * len(found) and len(found) == 20 * (table.vec_id % 20 == 0).sum()
 
 
+def test_recall_where_queries_visit_a_share(spark, small):
+    known = np.stack(spark.read.parquet(f"{small.replace('sf0.001', 'sf0.1')}/embeddings.parquet").toPandas().embedding)
+    vectors = np.random.default_rng(1).multivariate_normal(known.mean(0), np.cov(known.T), 20_000)
+    assert len(vectors) * SHARE > LEAST
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0"), 20).toPandas()
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        hits += len(set(rows.vec_id) & set(np.argsort(-score)[:20]))
+    assert hits >= 0.9 * len(found) and len(found) == 20 * 200
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 0.0]), (4, None), (5, [float("nan"), 1.0]),
             (6, [None, 1.0]), (7, [0.5, 0.5]), (8, [1.0]), (None, [1.0, 1.0])]
