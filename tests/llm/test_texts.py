@@ -1,5 +1,6 @@
 """Tokens, URLs, fingerprints and personal data: exact results on made-up rows, odd ones included."""
 
+import random
 import re
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from widen.llm import pii
+from widen.llm.encoding import encoder
 from widen.llm.jobs import URL_RULES, vocabulary
 from widen.llm.labelled import training_sample
 from widen.llm.packing import packed_sequences
@@ -19,6 +21,8 @@ from widen.llm.urls import judge_urls
 TEXTS = [None, "", " ", "a", "aaaaaaa  aaa ", "don't we'll I'M", "x\n y \t z", "１２ ² é́ 日本語 🙂", "a" * 3000,
          "end <|endoftext|> of <|endoftext|>", "<|endoftext|>", " lead", "the same", "the same"]
 
+PARTS = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\u3000", "a", "b1", "'s", "É", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def docs(spark):
@@ -33,6 +37,24 @@ def test_token_counts_equal_the_library(docs):
     assert all(r["over_limit"] == (r["n_tokens"] > 1024) for r in got)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_the_library(name):
+    path = vocabulary().replace("byte_bpe_50k.json", name)
+    library, ids = Tokenizer.from_file(path), encoder(path)
+    pick, parts = random.Random(4), [*PARTS, "Σ", "İ", "\ua7cb", "e\u0301", "can't", "12", "---", "🙂", "日本"]
+    texts = ["", " " * 1_000_000 + "a", *("".join(pick.choices(parts, k=pick.randint(1, 9))) for _ in range(20_000))]
+    for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert ids(text).tolist() == want.ids, text[:50]
+
+
+def test_token_counts_with_every_white_space(spark):
+    pick, library = random.Random(5), Tokenizer.from_file(vocabulary())
+    texts = ["".join(pick.choices(PARTS, k=pick.randint(1, 9))) for _ in range(20_000)]
+    rows = token_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary()).collect()
+    want = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [r["n_tokens"] for r in sorted(rows)] == want
+
+
 def test_packed_pieces_give_back_every_document(spark, docs, medium):
     library = Tokenizer.from_file(vocabulary())
     more = spark.read.parquet(f"{medium}/documents.parquet").selectExpr("doc_id + 100", "text", "0")

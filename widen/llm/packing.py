@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from widen.llm.encoding import encoder
 from widen.llm.texts import by_bytes
-from widen.llm.tokens import PairMerges, WordTokens, cut_and_merge, special_pattern
 
 #: Windows balanced at a time, and the longest piece that the ends of documents are cut into:
 #: many small pieces to a window make the windows nearly equal.
@@ -58,17 +58,6 @@ def balanced(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows += 1
 
 
-def encode_parts(merges: PairMerges):
-    """A function from texts to their token ids as little-endian 32-bit numbers."""
-    def resolve(parts: list[str]) -> list[bytes]:
-        cut, distinct, tokens, sizes = cut_and_merge(merges, parts)
-        raw, ends = tokens.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
-        ids = {t: raw[a:b] for t, a, b in zip(distinct, [0, *ends], ends)}.__getitem__
-        return [b"".join(map(ids, c)) for c in cut]
-
-    return resolve
-
-
 class Packer:
     """Cuts documents into pieces and gathers them into sequences; yields finished pieces."""
 
@@ -121,22 +110,8 @@ def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
     kind = docs.schema[id_column].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = PairMerges(vocabulary)
-        words = WordTokens(encode_parts(merges), special_pattern(merges.special))
-        packer, end = Packer(capacity, TaskContext.get().partitionId() << 33), np.uint32(end_id).tobytes()
-        of_special = {s: np.uint32(i).tobytes() for s, i in merges.special.items()}
-
-        def encoded(texts: list[str]) -> Iterator[bytes]:
-            plain = list(map(words.plain, texts))
-            values, at, begins = words.look_up([t if p else "" for t, p in zip(texts, plain, strict=True)])
-            sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
-            n = sizes[at]
-            ends = np.cumsum(n)
-            place = np.repeat((np.cumsum(sizes) - sizes)[at] - (ends - n), n) + np.arange(n.sum())
-            ids = np.frombuffer(b"".join(values), "<u4")[place].tobytes()
-            bounds = (4 * np.append(0, ends)[begins]).tolist()
-            for text, p, a, b in zip(texts, plain, bounds, bounds[1:]):
-                yield (ids[a:b] if p else b"".join(of_special.get(x, x) for x in words.pieces(text))) + end
+        ids_of_text = encoder(vocabulary)
+        packer = Packer(capacity, TaskContext.get().partitionId() << 33)
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*rows, strict=True))
@@ -147,9 +122,9 @@ def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
         ids_of = None
         for batch in by_bytes(batches, 1):
             ids_of, rows = batch.schema.field(0).type, []
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc, ids in zip(batch.column(0).to_pylist(), encoded(texts), strict=True):
-                rows.extend(packer.add(doc, ids))
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = np.append(ids_of_text(text.as_py() or ""), end_id).astype("<u4")
+                rows.extend(packer.add(doc, ids.tobytes()))
             if rows:
                 yield table(rows)
         if rows := list(packer.flush()):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PRE_TOKENS = regex.compile(PRE_TOKEN).findall
+SPACED = regex.compile(r" \s").search
 NO_RANK = np.int32(2**31 - 1)
 KNOWN_WORDS = 800_000
 
@@ -100,16 +101,16 @@ FIRST = "\x01"  # marks a text's first word, which has no space before it
 class WordTokens:
     """What `resolve` says of a text's parts, remembered by word.
 
-    A pre-token always begins at a space that a non-space follows, so the words between such
-    spaces can be looked up on their own, each distinct one once in a batch. Texts with other runs
-    of spaces, with the mark of first words or with special strings are not `plain`.
+    A pre-token always begins at a space that a visible character follows, so the words between such
+    spaces can be looked up on their own, each distinct one once in a batch. Texts with white space
+    after a space, with the mark of first words or with special strings are not `plain`.
     """
 
     def __init__(self, resolve, special: regex.Pattern | None):
         self.resolve, self.special, self.known = resolve, special, {}
 
     def plain(self, text: str) -> bool:
-        return not (text[-1:] == " " or "  " in text or FIRST in text or (self.special and self.special.search(text)))
+        return not (text[-1:] == " " or SPACED(text) or FIRST in text or (self.special and self.special.search(text)))
 
     def look_up(self, texts: list[str]) -> tuple[list, np.ndarray, np.ndarray]:
         """Values of the distinct words, the place in them of every word, and where each text's words begin."""
