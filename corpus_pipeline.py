@@ -25,14 +25,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
     return good_enough(docs, quality_model(docs, read(spark, base, "labels")))
 
 
-def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """`docs` with a number for every row (key), which tells rows apart whose ids repeat or are NULL.
+def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number for every row, which tells rows apart whose ids repeat or are NULL, and
+    the name of that column, which no other column has.
 
     The rows are stored with it, as a second evaluation of `docs` might number them differently.
     """
-    path = new_work_dir(spark, "numbered")
-    docs.withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    path, key = new_work_dir(spark, "numbered"), "row_key".ljust(1 + max(map(len, docs.columns)), "_")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -41,18 +42,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     Only texts decide what is a duplicate, so rows that share an id or have none are judged like
     all others; a row without an id is kept only if its whole group has none.
     """
-    rows = numbered(spark, docs)
-    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key")
+    rows, key = numbered(spark, docs)
+    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.col(key).alias("key"))
     groups = near_duplicates(rows.select(place.alias("place"), "text"), id_column="place")
-    others = groups.where("place.key != component_id.key").select("place.key")
-    return rows.join(others, "key", "left_anti").select(docs.columns)
+    others = groups.where("place.key != component_id.key").select(F.col("place.key").alias(key))
+    return rows.join(others, key, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops the rows whose own text has passages of benchmark items, whatever their id."""
-    rows = numbered(spark, docs)
-    found = contaminated_texts(rows, read(spark, base, "benchmark"), id_column="key")
-    return rows.join(found.where("n_hit > 0").select("key"), "key", "left_anti").select(docs.columns)
+    rows, key = numbered(spark, docs)
+    found = contaminated_texts(rows, read(spark, base, "benchmark"), id_column=key)
+    return rows.join(found.where("n_hit > 0").select(key), key, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
