@@ -76,3 +76,11 @@ def test_benchmark_passages(spark):
     assert {r[0]: tuple(r[1:]) for r in contaminated_texts(*frames).collect()} == want
     assert all(r["n_hit"] == 0 for r in contaminated_texts(frames[0], frames[1].limit(0)).collect())
     assert contaminated_texts(frames[0].limit(0), frames[1]).collect() == []
+
+
+def test_very_long_words_and_items(spark):
+    word, passage = "x" * 100_000, " ".join(f"w{i}" for i in range(50_000))
+    docs = spark.createDataFrame([(1, f"a {word} b"), (2, f"so {passage} ends"), (3, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, word), (2, passage)], "item_id int, text string")
+    assert sorted(map(tuple, contaminated_texts(docs, items).collect())) == [
+        (1, 3, 1, ["1"]), (2, 50_002, 50_000, ["2"]), (3, 1, 0, [])]

@@ -1,7 +1,9 @@
 """Tokens, URLs, fingerprints and personal data: exact results on made-up rows, odd ones included."""
 
+import hashlib
 import random
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from widen.llm import pii
+from widen.llm import jobs, pii
 from widen.llm.encoding import encoder
 from widen.llm.jobs import URL_RULES, vocabulary
 from widen.llm.labelled import training_sample
@@ -105,7 +107,7 @@ def test_near_duplicates_equal_all_pairs(spark):
 
 # Made-up values that only look like personal data.
 PERSONAL = ["4111 1111 1111 1111", "4111111111111112", "joe.x@mail.example.com", "a@b", "10.0.0.255", "10.0.0.256",
-            "+1 (566) 555-5977", "+1 2", "1.2.3.4.5", "a@b.c.@d.e", "0000.1.1.1"]
+            "+1 (566) 555-5977", "+1 2", "1.2.3.4.5", "a@b.c.@d.e", "0000.1.1.1", "0" * 4000 + ".2.3.4"]
 
 
 def test_patterns_equal_plain_searches():
@@ -136,3 +138,30 @@ def test_training_sample_is_bounded_where_ids_repeat(spark):
     assert training_sample(docs, labels, "label", 10).count() == 10
     every = sorted(r["text"] for r in training_sample(docs, labels, "label", 1000).collect())
     assert every == sorted(r["text"] for r in docs.distinct().collect())
+
+
+def test_jobs_state_results_as_digests(spark, tmp_path):
+    item = "the quick brown fox jumps over the lazy dog and runs"
+    texts = {1: f"Well, {item} a_home.jp 10.0.0.9", 2: "so " + item + " on", 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(9, item), (10, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    digest = lambda text: hashlib.sha256(text if isinstance(text, bytes) else text.encode()).hexdigest()
+
+    found = {r["doc_id"]: r for r in jobs.benchmark_passages_job(spark, str(tmp_path)).collect()}
+    assert [found[i]["items_sha256"] for i in (1, 2, 3)] == [digest("10,9"), digest("10,9"), digest("")]
+    assert [(found[i]["n_hit"], found[i]["n_items"], found[i]["contaminated"]) for i in (1, 3)] == [(11, 2, True), (0, 0, False)]
+
+    kept = {r["doc_id"]: r["kept_sha256"] for r in jobs.repeated_passages_job(spark, str(tmp_path)).collect()}
+    assert kept == {1: digest(texts[1]), 2: digest("soon"), 3: digest("")}
+
+    spans = {r["doc_id"]: r for r in jobs.personal_data_job(spark, str(tmp_path)).collect()}
+    at = texts[1].index("10.0.0.9")
+    assert spans[1]["base_sha256"] == digest(f"ip:{at}:{at + 8}") and spans[1]["n_ip"] == 1 and spans[3]["spans"] == ""
+
+    library = Tokenizer.from_file(vocabulary())
+    for r in jobs.packed_sequences_job(spark, str(tmp_path)).collect():
+        ids = [*library.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids, 0][r["start"]:r["start"] + r["length"]]
+        assert r["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+    marks = {r["doc_id"]: r["fingerprint"] for r in jobs.near_duplicates_job(spark, str(tmp_path)).collect()}
+    assert marks[3] == "0" * 16 and all(re.fullmatch("[0-9a-f]{16}", m) for m in marks.values())

@@ -81,17 +81,27 @@ def suspicious_passages(docs: DataFrame, bits: np.ndarray, sizes: list[int], sho
 def item_windows(items: DataFrame, window: int, item_column: str, text_column: str) -> DataFrame:
     """Distinct (item, window, n): all runs of `window` words of the items; shorter items are one."""
     lower = F.translate(text_column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.regexp_extract_all(lower, F.lit(r"([0-9a-z]|[^\x00-\x7F])+"), F.lit(0))
+    words = F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("w") - window + 1))
     return (items.select(F.col(item_column).alias("item"), words.alias("w")).where("size(w) > 0")
             .select("item", F.explode(F.transform(starts, lambda s: F.slice("w", s, window))).alias("w"))
             .select("item", F.array_join("w", " ").alias("window"), F.size("w").alias("n")).distinct())
 
 
-def shingles(words: F.Column, size: F.Column) -> F.Column:
-    """Array of structs (at, shingle): all runs of `size` words and where they begin, from 0."""
-    return F.transform(F.sequence(F.lit(0), F.size(words) - size),
-                       lambda i: F.struct(i.alias("at"), F.array_join(F.slice(words, i + 1, size), " ").alias("shingle")))
+def shingles(words: F.Column, size: F.Column, around: int = 0) -> F.Column:
+    """Array of structs (at, shingle): all runs of `size` words and where they begin, from 0.
+
+    With `around`, the structs also hold the words from so many before a run's begin to as many after
+    (near), and the number of words before those (skipped).
+    """
+    def struct(i: F.Column) -> F.Column:
+        fields = [i.alias("at"), F.array_join(F.slice(words, i + 1, size), " ").alias("shingle")]
+        if around:
+            skipped = F.greatest(F.lit(0), i - around)
+            fields += [skipped.alias("skipped"), F.slice(words, skipped + 1, i - skipped + around).alias("near")]
+        return F.struct(*fields)
+
+    return F.transform(F.sequence(F.lit(0), F.size(words) - size), struct)
 
 
 def contaminated_texts(docs: DataFrame, items: DataFrame, window: int = 10, id_column: str = "doc_id",
@@ -102,7 +112,8 @@ def contaminated_texts(docs: DataFrame, items: DataFrame, window: int = 10, id_c
     n_hit counts the words inside occurrences of any run of `window` words of an item (of the whole
     item if it is shorter); items are the ids of the items with such runs, sorted as strings. Texts
     and items that are NULL or without words have no hits; items with a NULL id count as hits but
-    aren't listed. Repeated rows are judged one by one; other columns are not read.
+    aren't listed. Repeated rows are judged one by one; other columns are not read. Words and texts
+    may be of any length: only the words near a shingle travel with it.
 
     The join follows from what containment needs: a window occurs only where its rarest shingle
     does, so only that one, by its frequency in all texts, is joined. Its place gives the place of
@@ -117,7 +128,7 @@ def contaminated_texts(docs: DataFrame, items: DataFrame, window: int = 10, id_c
 
     runs = texts.select("row", F.inline("passages")).select("row", "first", F.split("words", " ").alias("w"))
     held = (runs.select("row", "first", "w", F.explode(F.array(*map(F.lit, sizes or [SHINGLE]))).alias("size"))
-            .where("size(w) >= size").select("row", "first", "w", F.inline(shingles(F.col("w"), F.col("size")))))
+            .where("size(w) >= size").select("row", "first", F.inline(shingles(F.col("w"), F.col("size"), window))))
     frequency = held.groupBy("shingle").agg(F.count("*").alias("seen"))
     rarest = (windows.select("window", "n", F.inline(shingles(F.split("window", " "), F.least(F.lit(SHINGLE), "n"))))
               .join(frequency, "shingle", "left")
@@ -127,8 +138,8 @@ def contaminated_texts(docs: DataFrame, items: DataFrame, window: int = 10, id_c
                       F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     start = F.col("at") - F.col("before")
     hits = (held.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int")).join(rarest, ["shingle", "salt"])
-            .where((start >= 0) & (start + F.col("n") <= F.size("w")))
-            .where(F.array_join(F.slice("w", start + 1, F.col("n")), " ") == F.col("window"))
+            .where(start >= 0)
+            .where(F.array_join(F.slice("near", start - F.col("skipped") + 1, F.col("n")), " ") == F.col("window"))
             .select("row", "window", (F.col("first") + start).alias("start"), (F.col("first") + start + F.col("n")).alias("end")))
     words_hit = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),

@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,7 +64,7 @@ def patterns(text: str) -> list[Span]:
         return []
     spans = list(emails(text))
     spans += [("ip", *m.span()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (d.lstrip("0") for d in m[0].split(".")))]
     spans += [("card", *m.span()) for m in CARD.finditer(text)
               if 16 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
     return spans + [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits_of(m[0])) <= 15]
@@ -78,7 +79,7 @@ def zones(text: str) -> Iterator[tuple[int, list[str]]]:
     done = 0
     for found in ZONE.finditer(text) if MARK.search(text) else ():
         start = found.start()
-        while start > max(done, found.start() - 64) and LOCAL_END.match(text, start - 1):
+        while start > done and LOCAL_END.match(text, start - 1):
             start -= 1
         yield start, TOKEN.findall(text[start:found.end()])
         done = found.end()
@@ -157,7 +158,10 @@ def variants(text: str) -> Iterator[tuple[str, list[Span]]]:
 
 def learn(texts: Iterator[str], passes: int = 4, rate: float = 0.1, most_tokens: int = 60) -> Weights:
     """Weights under which the spans that the patterns find are likely, by gradient steps on the
-    conditional likelihood. Tokens outside entities score 0."""
+    conditional likelihood. Tokens outside entities score 0.
+
+    Zones of more than `most_tokens` tokens, such as tables of numbers, teach nothing; they are searched
+    all the same."""
     examples = []
     for text, spans in ((t, found) for whole in texts for t, found in variants(whole)):
         gold = {(a, b): KINDS.index(k) for k, a, b in spans}
@@ -190,13 +194,16 @@ def learn(texts: Iterator[str], passes: int = 4, rate: float = 0.1, most_tokens:
 
 
 def more_spans(text: str, known: list[Span], weights: Weights) -> list[Span]:
-    """Spans that the field adds: those that touch none of the known ones."""
-    added = []
+    """Spans that the field adds: those that touch none of the known ones. Both run along the text."""
+    added, taken, at = [], sorted((a, b) for _, a, b in known), 0
+    reach = list(accumulate((b for _, b in taken), max))
     for start, tokens in zones(text):
+        places = list(accumulate(map(len, tokens), initial=start))
         for i, j, kind in best_segments(tokens, weights):
-            a = start + sum(map(len, tokens[:i]))
-            b = a + sum(map(len, tokens[i:j]))
-            if all(b <= c or d <= a for _, c, d in known):
+            a, b = places[i], places[j]
+            while at < len(taken) and taken[at][0] < b:
+                at += 1
+            if not at or reach[at - 1] <= a:
                 added.append((KINDS[kind], a, b))
     return added
 
@@ -227,7 +234,7 @@ def personal_data(docs: DataFrame, weights: Weights | None = None, id_column: st
     """Personal data in every text: `id_column`, base (what the patterns find) and spans (all).
 
     Both are lists of (kind, start, end) by kind and start, in characters, with the end exclusive.
-    NULL and empty texts have none. `weights` come from `span_model`, by default trained on `docs`.
+    NULL and empty texts have none; time grows with a text's length. `weights` come from `span_model`, by default trained on `docs`.
     Repeated rows and NULL ids stay; other columns are not read.
     """
     weights = span_model(docs, id_column, text_column) if weights is None else weights

@@ -80,7 +80,8 @@ def train_quality(sample: DataFrame, passes: int = 2) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([model.weights().astype("<f4").tobytes()], pa.binary())], ["weights"])
 
     found = sample.mapInArrow(learn, "weights binary").collect()
-    return max((np.frombuffer(r[0], "<f4") for r in found), key=lambda w: np.abs(w).sum())
+    return max((np.frombuffer(r[0], "<f4") for r in found), key=lambda w: np.abs(w).sum(),
+               default=np.zeros((1 << BITS) + 1, "<f4"))
 
 
 def score_batch(column: pa.Array, weights: np.ndarray) -> np.ndarray:

@@ -101,6 +101,9 @@ def learn(texts: list[str], labels: list[int]) -> tuple[bytes, bytes, list[float
     return ordinary, toxic, calibrate(np.array([d for d, _ in rest]), np.array([y for _, y in rest])).tolist()
 
 
+UNTRAINED = b"", b"", [0.0, 0.0, 0.0]
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 9000,
                    id_column: str = "doc_id", text_column: str = "text") -> tuple[bytes, bytes, list[float]]:
     """Dictionaries and calibration trained on at most `most` labelled texts.
@@ -112,13 +115,13 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", mos
         for batch in batches:
             texts += batch.column(0).to_pylist()
             known += batch.column(1).to_pylist()
-        model = learn(texts, known) if len(set(known)) == 2 and len(known) > 5 else (b"", b"", [0.0, 0.0, 0.0])
+        model = learn(texts, known) if len(set(known)) == 2 and len(known) > 5 else UNTRAINED
         if known or not texts:
             yield pa.RecordBatch.from_arrays([pa.array([m]) for m in model], ["ordinary", "toxic", "weights"])
 
     sample = training_sample(docs, labels, label, most, id_column, text_column)
     found = sample.mapInArrow(train, "ordinary binary, toxic binary, weights array<double>").collect()
-    return max(((bytes(r[0]), bytes(r[1]), r[2]) for r in found), key=lambda m: len(m[1]))
+    return max(((bytes(r[0]), bytes(r[1]), r[2]) for r in found), key=lambda m: len(m[1]), default=UNTRAINED)
 
 
 def toxicity_scores(docs: DataFrame, model: tuple[bytes, bytes, list[float]], id_column: str = "doc_id",
