@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.llm.contamination import contaminated_texts
+from widen.llm.conversations import repaired_conversations, transcript_digests
 from widen.llm.labelled import held_out
 from widen.llm.neighbours import nearest_neighbours
 from widen.llm.packing import packed_sequences
+from widen.llm.periods import repeated_runs
 from widen.llm.pii import KINDS, personal_data
 from widen.llm.quality import quality_model, quality_scores
 from widen.llm.simhash import near_duplicates
@@ -103,3 +105,33 @@ def personal_data_job(spark: SparkSession, base: str) -> DataFrame:
 
 def listed(spans: str) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with every conversation, what its repair costs, and a digest of the repaired one.
+
+    All ids in `conversations` are reported, also those without turns.
+    """
+    repair = repaired_conversations(turns)
+    digests = transcript_digests(repair.turns)
+    every, report = conversations.select(F.col("conv_id").alias("id")).distinct(), repair.report
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (every.join(report, every["id"].eqNullSafe(report["conv_id"]), "left").drop("conv_id")
+            .join(digests, F.col("id").eqNullSafe(digests["conv_id"]), "left")
+            .select(F.col("id").alias("conv_id"), *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+                    F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document, how many runs of repeated words it has, the longest, and digests of the runs and of
+    the text without repetitions."""
+    found = repeated_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    start, length, period = (longest[c] for c in ("col2", "length", "col3"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-start).alias("start"), length.alias("length"),
+        (-period).alias("period"), F.floor(1000 * length / -period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
