@@ -9,7 +9,7 @@ from widen.llm import jobs
 CLASHING = ["key", "row", "id", "n", "n_bytes", "score", "length", "window", "start", "ids", "spans", "slot", "row_key"]
 JOBS = [jobs.repeated_passages_job, jobs.benchmark_passages_job, jobs.token_counts_job, jobs.url_verdicts_job,
         jobs.toxicity_job, jobs.quality_job, jobs.packed_sequences_job, jobs.near_duplicates_job,
-        jobs.nearest_neighbours_job, jobs.personal_data_job]
+        jobs.nearest_neighbours_job, jobs.personal_data_job, jobs.filled_sequences_job]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def test_jobs(spark, folders, job):
     plain, wide, empty = (job(spark, folder) for folder in folders)
     assert empty.collect() == []
     assert wide.count() == plain.count() > 0
-    if job is not jobs.packed_sequences_job:  # sequence numbers follow from how files are split
+    if job not in (jobs.packed_sequences_job, jobs.filled_sequences_job):  # sequence numbers follow from how files are split
         assert rows(wide) == rows(plain)
 
 

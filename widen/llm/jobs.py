@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from widen.llm.contamination import contaminated_texts
 from widen.llm.conversations import repaired_conversations, transcript_digests
+from widen.llm.filling import filled_sequences
 from widen.llm.labelled import held_out
 from widen.llm.neighbours import nearest_neighbours
 from widen.llm.packing import packed_sequences
@@ -30,9 +31,9 @@ def read(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{table}.parquet")
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """The byte-level BPE file in `folder`, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The BPE file `name` in `folder`, by default the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_passages_job(spark: SparkSession, base: str) -> DataFrame:
@@ -83,6 +84,12 @@ def packed_sequences_job(spark: SparkSession, base: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def filled_sequences_job(spark: SparkSession, base: str) -> DataFrame:
+    """Which document, or part of a long one, lies where in sequences of 2,048 tokens."""
+    pieces = filled_sequences(read(spark, base, "documents"), vocabulary(name="word_bpe_49k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates that it belongs to."""
     return near_duplicates(read(spark, base, "documents")).withColumn(
