@@ -55,7 +55,7 @@ def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, round
     `near`, until `step` of one of its lengths is covered.
     """
     covered, columns = np.zeros(len(lengths)), {}
-    for _ in range(rounds):
+    for _ in range(rounds if len(lengths) else 0):
         prices = np.exp(-rate * covered) * lengths
         worth, pick = best_fillings(lengths, prices, capacity)
         total, before = prices + worth[capacity - lengths], covered.copy()
