@@ -63,3 +63,29 @@ WITH ranked AS (
   FROM trans WHERE account_id IS NOT NULL AND date IS NOT NULL)
 SELECT account_id, date AS last_date, trans_id, balance FROM ranked WHERE rn = 1
 """
+
+HOLDER_ACCOUNTS_SQL = """
+WITH a AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY district_id NULLS LAST, frequency NULLS LAST,
+                                        date NULLS LAST) AS place FROM account)
+SELECT disp_id, client_id, disp.account_id, type, district_id, frequency, date
+FROM disp LEFT JOIN a ON disp.account_id IS NOT DISTINCT FROM a.account_id AND place = 1
+"""
+
+DORMANT_ACCOUNTS_SQL = """
+WITH last AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY date DESC, trans_id DESC, balance DESC) AS place
+              FROM trans WHERE date IS NOT NULL)
+SELECT account_id, date AS last_date, balance AS last_balance,
+       coalesce((SELECT list(DISTINCT client_id ORDER BY client_id) FROM disp
+                 WHERE disp.account_id = last.account_id AND client_id IN (SELECT client_id FROM client)), []) AS holders
+FROM last WHERE place = 1 AND date < DATE '1997-12-01' AND account_id IN (SELECT account_id FROM account)
+"""
+
+UNUSUAL_BOOKINGS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trans WHERE account_id IS NOT NULL AND date IS NOT NULL AND amount IS NOT NULL),
+     w AS (SELECT *, avg(amount) OVER past AS usual_amount,
+                  avg(amount) OVER past + 3 * stddev_pop(amount) OVER past AS limit_amount, count(*) OVER past AS n_history
+           FROM t WINDOW past AS (PARTITION BY account_id ORDER BY date
+                                  RANGE BETWEEN INTERVAL 365 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT trans_id, account_id, date, amount, usual_amount, limit_amount, n_history
+FROM w WHERE n_history >= 10 AND amount - limit_amount >= 0.01
+"""

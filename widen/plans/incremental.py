@@ -90,9 +90,9 @@ def run_credits_increment(spark: SparkSession, base: str, table_name: str, state
 
 def bank_ledger_incremental_job(spark: SparkSession, base: str, name: str = "bank_ledger_live") -> DataFrame:
     """Bring the ledger over ``base`` up to date: only transactions that came since the last call are read."""
-    return run_ledger_increment(spark, base, *lasting_state(spark, name, base))
+    return run_ledger_increment(spark, base, *lasting_state(spark, name, base, "trans"))
 
 
 def movie_credits_incremental_job(spark: SparkSession, base: str, name: str = "movie_credits_live") -> DataFrame:
     """Bring the credits table over ``base`` up to date with the role rows that came since the last call."""
-    return run_credits_increment(spark, base, *lasting_state(spark, name, base))
+    return run_credits_increment(spark, base, *lasting_state(spark, name, base, "movie_roles"))

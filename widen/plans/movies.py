@@ -182,6 +182,26 @@ def approx_actor_reach_by_genre(movies_genres: DataFrame, movie_roles: DataFrame
         genres["genre"], F.coalesce(reach["n"], F.lit(0)).cast("double").alias("n_actors"))
 
 
+def director_actor_collaborations(movies: DataFrame, movies_directors: DataFrame, movie_roles: DataFrame,
+                                  directors: DataFrame, actors: DataFrame) -> DataFrame:
+    """For every director and actor who share a movie: how many they share, what part of the director's
+    movies that is, and over which years.
+
+    Links are made distinct first, so pairs are counted once a movie and combined before the shuffle; an
+    actor in very many movies is spread over their directors.
+    """
+    years = movies.groupBy("movie_id").agg(F.min("movie_year").alias("first"), F.max("movie_year").alias("last"))
+    directed = (movies_directors.join(directors.select("director_id"), "director_id", "left_semi")
+                .select("director_id", "movie_id").distinct().join(years, "movie_id"))
+    played = (movie_roles.join(actors.select("actor_id"), "actor_id", "left_semi").select("actor_id", "movie_id").distinct())
+    totals = directed.groupBy("director_id").agg(F.count("*").alias("n_directed"))
+    shared = directed.join(played, "movie_id").groupBy("director_id", "actor_id").agg(
+        F.count("*").alias("n_movies"), F.min("first").alias("first_year"), F.max("last").alias("last_year"))
+    return shared.join(totals, "director_id").select(
+        "director_id", "actor_id", "n_movies", (F.col("n_movies") / F.col("n_directed")).alias("director_share"),
+        "first_year", "last_year")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a base location.
 
@@ -245,3 +265,8 @@ def cogroup_movie_links_job(spark: SparkSession, base: str) -> DataFrame:
 def approx_actor_reach_by_genre_job(spark: SparkSession, base: str) -> DataFrame:
     t = _movies(spark, base)
     return approx_actor_reach_by_genre(t["movies_genres"], t["movie_roles"])
+
+
+def director_actor_collaborations_job(spark: SparkSession, base: str) -> DataFrame:
+    t = read_tables(spark, base, ("movies", "movies_directors", "movie_roles", "directors", "actors"))
+    return director_actor_collaborations(t["movies"], t["movies_directors"], t["movie_roles"], t["directors"], t["actors"])

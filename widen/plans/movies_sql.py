@@ -75,3 +75,14 @@ p AS (SELECT mg.genre, count(DISTINCT r.actor_id) AS n
       JOIN movie_roles r ON mg.movie_id = r.movie_id GROUP BY mg.genre)
 SELECT g.genre, coalesce(p.n, 0) AS n_actors FROM g LEFT JOIN p ON g.genre IS NOT DISTINCT FROM p.genre
 """
+
+DIRECTOR_ACTOR_COLLABORATIONS_SQL = """
+WITH d AS (SELECT DISTINCT md.director_id, m.movie_id, m.movie_year FROM movies_directors md
+           JOIN (SELECT DISTINCT movie_id, movie_year FROM movies) m USING (movie_id)
+           WHERE md.director_id IN (SELECT director_id FROM directors)),
+     a AS (SELECT DISTINCT actor_id, movie_id FROM movie_roles WHERE actor_id IN (SELECT actor_id FROM actors)),
+     n AS (SELECT director_id, count(DISTINCT movie_id) AS n FROM d GROUP BY director_id)
+SELECT director_id, actor_id, count(DISTINCT movie_id) AS n_movies, count(DISTINCT movie_id) / any_value(n) AS director_share,
+       min(movie_year) AS first_year, max(movie_year) AS last_year
+FROM d JOIN a USING (movie_id) JOIN n USING (director_id) GROUP BY director_id, actor_id
+"""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job in this library is written for: adaptive execution re-plans
 # joins from runtime sizes (broadcasting only sides measured below the threshold),
@@ -76,7 +78,30 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/widen/{purpose}/{uuid.uuid4().hex}"
 
 
-def lasting_state(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
-    """(table, folder) in which a job that keeps ``name`` current over ``base`` finds its earlier runs."""
-    table = f"{name}_{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
-    return table, f"{checkpoint_root(spark)}/widen/lasting/{table}"
+def lasting_state(spark: SparkSession, name: str, base: str, source: str) -> tuple[str, str]:
+    """(table, folder) in which a job that keeps ``name`` current over ``base`` finds its earlier runs.
+
+    New files of table ``source`` are new rows, which the job reads next. But once a file that was there
+    before is rewritten or gone, what was built from it is no longer right: the job then gets a new
+    table and folder and builds its result again from all files.
+    """
+    job = f"{name}_{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
+    seen_dir = f"{checkpoint_root(spark)}/widen/lasting/{job}/seen"
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{base.rstrip('/')}/{source}.parquet")
+             .select("path", F.unix_micros("modificationTime").alias("modified"), "length"))  # reads no contents
+    build = None
+    if path_exists(spark, seen_dir):
+        seen = spark.read.parquet(seen_dir)
+        run, build = seen.agg(F.max(F.struct("run", "build")).alias("last")).select("last.run", "last.build").first()
+        if not seen.where(F.col("run") == run).join(files, ["path", "modified", "length"], "left_anti").isEmpty():
+            build = None
+    build = build or uuid.uuid4().hex[:12]
+    (files.withColumn("build", F.lit(build)).withColumn("run", F.lit(time.time_ns())).coalesce(1)
+     .write.mode("append").parquet(seen_dir))
+    return f"{job}_{build}", f"{checkpoint_root(spark)}/widen/lasting/{job}/{build}"
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists, in whatever file system its path names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)

@@ -169,7 +169,7 @@ def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
 
 def stream_latest_balance_job(spark: SparkSession, base: str, name: str = "account_latest_balance_live") -> DataFrame:
     """Bring the balances over ``base`` up to date; a later call goes on where this one stopped."""
-    table_name, state = lasting_state(spark, name, base)
+    table_name, state = lasting_state(spark, name, base, "trans")
     reattach_table(spark, table_name, f"{state}/versions")
     _run(start_latest_balance(spark, base, table_name, f"{state}/versions", f"{state}/checkpoint"))
     return spark.table(table_name)
