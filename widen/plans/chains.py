@@ -12,6 +12,7 @@ table: ``(stage, contents, kind)`` per row of every stage.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,14 +58,11 @@ def movie_chain_steps(t: dict[str, DataFrame]) -> tuple[DataFrame, list[ChainSte
     ]
 
 
-def _keep(frame: DataFrame) -> DataFrame:
-    """Checkpoint a stage, first spreading it over the cluster's cores when it
-    sits in fewer partitions (a stage computed without a shuffle keeps the
-    partitioning of its scan); the log text and the next step then run in parallel."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        frame = frame.repartition(cores)
-    return frame.checkpoint(eager=True)
+def _spread(step: ChainStep) -> ChainStep:
+    """The step with its table spread over the cluster's cores when the scan has fewer partitions, as a
+    stage computed without a shuffle keeps them. Asking a plain scan for its partitions runs nothing."""
+    cores = step.table.sparkSession.sparkContext.defaultParallelism
+    return replace(step, table=step.table.repartition(cores)) if step.table.rdd.getNumPartitions() < cores else step
 
 
 def run_chain(seed: DataFrame, steps: list[ChainStep], columns: list[str],
@@ -77,7 +75,7 @@ def run_chain(seed: DataFrame, steps: list[ChainStep], columns: list[str],
         stages = lookup_chain(seed, steps)
         return without_flags(stages[-1], columns), None
     checkpoint_root(seed.sparkSession)  # makes sure the checkpoint folder is known
-    stages = lookup_chain(seed, steps, after_step=lambda _n, frame: _keep(frame))
+    stages = lookup_chain(seed, map(_spread, steps), after_step=lambda _n, frame: frame.checkpoint(eager=True))
     log = reduce(DataFrame.unionAll, [row_log(frame, n) for n, frame in enumerate(stages, start=1)])
     stored = store_table(log, log_table)
     return without_flags(stages[-1], columns), stored

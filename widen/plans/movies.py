@@ -171,12 +171,11 @@ def approx_actor_reach_by_genre(movies_genres: DataFrame, movie_roles: DataFrame
     """Estimated distinct actors credited in movies of each genre.
 
     Each task merges actor ids into one HyperLogLog sketch per genre before
-    the shuffle, so the exchange carries sketches, not (genre, actor) pairs.
+    the shuffle, so the exchange carries sketches, not (genre, actor) pairs. Sketches ignore repeats.
     """
     genres = movies_genres.select("genre").distinct()
-    pairs = (movies_genres.select("movie_id", "genre").distinct()
-             .join(movie_roles.where(F.col("actor_id").isNotNull())
-                   .select("movie_id", "actor_id").distinct(), "movie_id"))
+    pairs = movies_genres.select("movie_id", "genre").join(
+        movie_roles.where(F.col("actor_id").isNotNull()).select("movie_id", "actor_id"), "movie_id")
     reach = pairs.groupBy("genre").agg(approx_distinct(F.col("actor_id"), T.LongType()).alias("n"))
     return genres.join(reach, genres["genre"].eqNullSafe(reach["genre"]), "left").select(
         genres["genre"], F.coalesce(reach["n"], F.lit(0)).cast("double").alias("n_actors"))
