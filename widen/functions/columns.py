@@ -87,6 +87,17 @@ def normalised_text(col: Column) -> Column:
     return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
+def hash_pieces(columns: Iterable[str]) -> list[Column]:
+    """63 bits of a row's hash as three numbers below 2**21, whose sums stay exact over 2**42 rows.
+
+    Two sets of rows, repeats counted, have equal sums if they are equal; if they differ, sums are equal
+    with a chance of about 2**-63. NULLs are hashed as such, since Spark's hash passes over them.
+    """
+    columns = list(columns)
+    whole = F.xxhash64(*[F.isnull(c) for c in columns], *columns)
+    return [F.shiftright(whole, 21 * i).bitwiseAND(F.lit(2**21 - 1)) for i in range(3)]
+
+
 def sketch_input(col: Column, dtype: T.DataType) -> Column:
     """A value the HyperLogLog sketch accepts (integer, string or binary) that is
     equal exactly when the original values are: dates as day numbers, doubles

@@ -46,8 +46,8 @@ def register_staging(spark: SparkSession, tables: dict[str, DataFrame],
     return staged
 
 
-def _holders(account: DataFrame, district: DataFrame, disp: DataFrame, client: DataFrame,
-             disp_type_alias: str | None = None) -> DataFrame:
+def ledger_holders(account: DataFrame, district: DataFrame, disp: DataFrame, client: DataFrame,
+                   disp_type_alias: str | None = None) -> DataFrame:
     """Account x district x disp x client, the per-holder side of the ledger."""
     a = account.select("account_id", "district_id", "frequency")
     p = disp.select("account_id", "client_id", "type")
@@ -67,7 +67,7 @@ def _holder_bookings(tables: dict[str, DataFrame], cutoff: str, carry: tuple[str
     t = recent_trans(tables["trans"], cutoff).withColumnRenamed("type", "type_trans").select(
         *carry, "account_id", *LEDGER_TRANS)
     sides = (tables[name] for name in ("account", "district", "disp", "client"))
-    return t.join(_holders(*sides, disp_type_alias), "account_id")
+    return t.join(ledger_holders(*sides, disp_type_alias), "account_id")
 
 
 def bank_ledger(trans: DataFrame, account: DataFrame, district: DataFrame, disp: DataFrame,
@@ -135,7 +135,7 @@ def district_ledger_summary(trans: DataFrame, account: DataFrame, district: Data
     per_account = (recent_trans(trans, cutoff).where(F.col("account_id").isNotNull())
                    .groupBy("account_id")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
-    holders = _holders(account, district.select("district_id", "A2"), disp, client)
+    holders = ledger_holders(account, district.select("district_id", "A2"), disp, client)
     joined = per_account.join(holders, "account_id")
     return (joined.groupBy("district_id", "A2")
             .agg(F.sum("n").alias("n_rows"),

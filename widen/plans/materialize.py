@@ -2,7 +2,8 @@
 
 * ``table``     - computed once and stored, replacing the previous contents;
 * ``view``      - a named definition that stores no rows and is re-read from
-  the base tables every time it is queried;
+  the base tables every time it is queried, within the session or, when
+  published from SQL text by ``publish_lasting_view``, by any later one;
 * ``ephemeral`` - nothing is stored or registered: the lazy DataFrame is
   inlined into whatever consumes it, and Catalyst optimises the whole.
 """
@@ -18,6 +19,11 @@ from pyspark.sql import functions as F
 MODES = ("table", "view", "ephemeral")
 
 
+def quoted(name: str) -> str:
+    """A table name, with or without its database, as SQL text names it."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def store_table(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as catalog table ``name``, replacing its contents; returns the table.
 
@@ -42,6 +48,29 @@ def publish_view(spark: SparkSession, name: str, sql_text: str) -> DataFrame:
     return spark.table(name)
 
 
+def unregister(spark: SparkSession, name: str) -> None:
+    """Take view or table ``name`` out of the catalog, if it is there. The files of a table stay where they are;
+    a table whose files Spark would delete with it is an error."""
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a table whose rows would be lost; move it or choose another name")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {quoted(name)}")
+
+
+def publish_lasting_view(spark: SparkSession, name: str, sql_text: str) -> DataFrame:
+    """Create or replace view ``name`` in the catalog, where every session that shares the catalog can read it.
+
+    It takes the place of a stored table of that name. The text may name no temporary views.
+    """
+    spark.sql(sql_text)  # fails before anything is replaced, if the text doesn't fit its tables
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        unregister(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {sql_text}")
+    return spark.table(name)
+
+
 def materialize(df: DataFrame, name: str, mode: str = "table") -> DataFrame:
     """Keep a model's result by ``mode`` (one of ``MODES``)."""
     if mode == "table":
@@ -65,11 +94,13 @@ def swap_table_contents(spark: SparkSession, name: str, df: DataFrame, versions_
     df.write.mode("errorifexists").parquet(version)
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
         spark.catalog.dropTempView(name)  # a view of the same name gives way to the stored table
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW":
+        unregister(spark, name)
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{version}'")
+        spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
     else:
-        spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{version}'")
+        spark.sql(f"CREATE TABLE {quoted(name)} USING parquet LOCATION '{version}'")
     return spark.table(name)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from widen.functions.columns import approx_distinct, normalised_text
 from widen.operators.lookup import cogroup_by_key
 from widen.plans.materialize import publish_view, store_table
-from widen.sources.tables import CATALOG_PREFIX, MOVIE_TABLES, read_table, read_tables, table_location
+from widen.sources.tables import MOVIE_TABLES, read_table, read_tables, table_reference
 
 CREDITS_COLUMNS = ["movie_id", "movie_name", "movie_year", "movie_rank", "genre", "role",
                    "director_id", "actor_id", "actor_first_name", "actor_last_name", "actor_gender"]
@@ -48,19 +48,12 @@ def credits_view_text(refs: dict[str, str]) -> str:
     return f"SELECT {', '.join(CREDITS_COLUMNS)} FROM {refs['movie_roles']} {joins}"
 
 
-def _table_ref(base: str, name: str) -> str:
-    if base.startswith(CATALOG_PREFIX):
-        database = base[len(CATALOG_PREFIX):]
-        return f"`{database}`.`{name}`" if database else f"`{name}`"
-    return f"parquet.`{table_location(base, name)}`"
-
-
 def publish_credits_view(spark: SparkSession, base: str, name: str = "movie_credits_view") -> DataFrame:
     """Publish the credits query as view ``name``; it stores no rows and
     re-reads the base tables every time it is queried."""
     for table in MOVIE_TABLES:  # fail now, not at first read, if a table is missing
         read_table(spark, base, table)
-    return publish_view(spark, name, credits_view_text({n: _table_ref(base, n) for n in MOVIE_TABLES}))
+    return publish_view(spark, name, credits_view_text({n: table_reference(base, n) for n in MOVIE_TABLES}))
 
 
 def movie_fanout_counts(movies: DataFrame, movies_directors: DataFrame, movies_genres: DataFrame,

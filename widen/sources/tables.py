@@ -53,6 +53,14 @@ def table_location(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def table_reference(base: str, name: str) -> str:
+    """Table ``name`` of ``base`` as SQL text names it."""
+    if base.startswith(CATALOG_PREFIX):
+        database = base[len(CATALOG_PREFIX):]
+        return f"`{database}`.`{name}`" if database else f"`{name}`"
+    return f"parquet.`{table_location(base, name)}`"
+
+
 def read_table(spark: SparkSession, base: str, name: str,
                columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Read one table whole, with its declared schema when it has one.
