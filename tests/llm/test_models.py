@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from widen.llm import toxicity
 from widen.llm.jobs import nearest_neighbours_job, quality_job, toxicity_job
-from widen.llm.neighbours import LEAST, SHARE, nearest_neighbours
+from widen.llm.neighbours import nearest_neighbours
 
 
 @pytest.mark.parametrize("job,label,least", [(quality_job, "quality", 0.97), (toxicity_job, "toxic", 0.85)])
@@ -37,8 +37,9 @@ def test_toxic_words_count_wherever_they_stand():
     assert min(saved) >= saved[0] > 0
 
 
-def test_recall(spark, small):
-    folder = small.replace("sf0.001", "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_recall(spark, small, scale):
+    folder = small.replace("sf0.001", scale)
     table = spark.read.parquet(f"{folder}/embeddings.parquet").toPandas()
     vectors, found = np.stack(table.embedding).astype(float), nearest_neighbours_job(spark, folder).toPandas()
     hits = 0
@@ -49,10 +50,9 @@ def test_recall(spark, small):
     assert hits >= 0.9 * len(found) and len(found) == 20 * (table.vec_id % 20 == 0).sum()
 
 
-def test_recall_where_queries_visit_a_share(spark, small):
+def test_recall_among_many_vectors(spark, small):
     known = np.stack(spark.read.parquet(f"{small.replace('sf0.001', 'sf0.1')}/embeddings.parquet").toPandas().embedding)
     vectors = np.random.default_rng(1).multivariate_normal(known.mean(0), np.cov(known.T), 20_000)
-    assert len(vectors) * SHARE > LEAST
     table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
     found = nearest_neighbours(table, table.where("vec_id % 100 = 0"), 20).toPandas()
     hits = 0

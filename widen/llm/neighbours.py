@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from widen.session import new_work_dir
 
-#: Vectors that the codebooks are trained on, the most centroids of a half, and the vectors that an
-#: average cell holds until there are so many centroids.
-SAMPLE, MOST_CENTROIDS, CELL = 20_000, 64, 12
-#: Share of all vectors that a query looks at, and their least number. Neighbours among vectors without
-#: much structure lie in many cells; where vectors cluster more, a smaller share finds as many.
-SHARE, LEAST = 0.45, 6000
+#: Vectors that the codebooks are trained on, and the centroids of each half.
+SAMPLE, CENTROIDS = 20_000, 64
+#: Share of all vectors that a query looks at. Neighbours among vectors without much structure lie in many
+#: cells; where vectors cluster more, a smaller share finds as many.
+SHARE = 0.5
 #: Vectors and queries that meet in one group of a task; fuller cells are dealt over several.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 5_000
 
@@ -99,7 +98,7 @@ def usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id",
-                       vector_column: str = "embedding", share: float = SHARE) -> DataFrame:
+                       vector_column: str = "embedding", share: float = SHARE, centroids: int = CENTROIDS) -> DataFrame:
     """The `k` nearest of `vectors` found for each of `queries`: query_id, rank (from 1), vec_id, score.
 
     Nearness is the inner product in double precision; ties go to the smaller id, and a query's own
@@ -118,7 +117,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     known = known.where(same_size).distinct().withColumn("copy", F.row_number().over(order)).where(F.col("copy") <= k + 1)
     sample = matrix(known.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()["vector"])
     half = max(1, size["size"] // 2)
-    centroids = int(np.clip(np.sqrt(size["count"] / CELL), 1, min(MOST_CENTROIDS, len(sample))))
+    centroids = min(centroids, len(sample))
     books = codebook(sample[:, :half], centroids), codebook(sample[:, half:], centroids)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +132,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     held = np.zeros((centroids, centroids), np.int64)
     for first, second, count in indexed.groupBy("first", "second").count().collect():  # at most centroids squared
         held[first, second] = count
-    enough = max(LEAST, int(share * held.sum()))
+    enough = max(k + 1, int(share * held.sum()))  # k besides the query itself
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
