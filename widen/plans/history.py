@@ -85,10 +85,19 @@ def running_balances(bookings: DataFrame) -> DataFrame:
             .withColumn("running_balance", F.round(F.col("_before") + F.col("_within"), 2)).drop("_signed", "_within", "_before"))
 
 
+def account_bookings(trans: DataFrame, account: DataFrame) -> DataFrame:
+    """The dated bookings of known accounts, each as last delivered."""
+    return latest_deliveries(trans).where("date IS NOT NULL").join(account.select("account_id"), "account_id", "left_semi")
+
+
+def account_clients(disp: DataFrame, client: DataFrame) -> DataFrame:
+    """(client_id, account_id) of the accounts that known clients hold, once each."""
+    return disp.select("client_id", "account_id").distinct().join(client.select("client_id"), "client_id", "left_semi")
+
+
 def client_ledger_history(trans: DataFrame, account: DataFrame, disp: DataFrame, client: DataFrame) -> DataFrame:
     """Every client's bookings on the accounts they hold, with a running balance per account."""
-    holders = disp.select("client_id", "account_id").distinct().join(client.select("client_id"), "client_id", "left_semi")
-    bookings = latest_deliveries(trans).where("date IS NOT NULL").join(account.select("account_id"), "account_id", "left_semi")
+    holders, bookings = account_clients(disp, client), account_bookings(trans, account)
     return running_balances(bookings).join(holders, "account_id").select(
         "client_id", "account_id", "trans_id", "date", F.col("type").alias("type_trans"),
         "operation", "amount", "balance", "k_symbol", "bank", "account", "running_balance")
