@@ -54,6 +54,19 @@ def test_suffix_order():
         assert order == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_few_anchors_which_equal_passages_share():
+    pick = np.random.default_rng(5)
+    shared = pick.integers(0, 256, 3000, np.uint8)
+    data = np.concatenate([pick.integers(0, 256, 20_000, np.uint8), shared, pick.integers(0, 256, 30_000, np.uint8), shared])
+    _, first, count, key, anchor = suffixes.passage_runs(data, np.array([0, len(data)]), 50)
+    assert count.sum() == len(data) - 49 and len(first) < len(data) / 10  # only these suffixes are sorted
+    of_passage = np.repeat(np.arange(len(first)), count)
+    distance, keys = anchor[of_passage] - np.arange(len(of_passage)), key[of_passage]
+    for found in (distance, keys):
+        assert (found[20_000:22_951] == found[53_000:55_951]).all()
+    assert distance.min() >= 0 and distance.max() <= 50 - suffixes.GRAM
+
+
 def test_benchmark_passages(spark):
     pick = random.Random(2)
     words = lambda n: [pick.choice("to be or not é 1".split()) for _ in range(n)]

@@ -1,10 +1,10 @@
-"""Removal of passages that an earlier document holds too, by difference-cover suffix sorting.
+"""Removal of passages that an earlier document holds too, by sorting the suffixes that begin at anchors.
 
-A suffix array over the whole corpus would be many times the corpus. Here the places where equal
-passages can begin meet in one of many shards, told by the smallest hash in the passage, and each
-shard sorts its own suffixes: it sorts triples at two of every three places, recurses on their
-names, merges the remaining suffixes and compares neighbours. Documents travel in chunks, whose
-shared passages are found first, so that only those are sorted.
+A suffix array over the whole corpus would be many times the corpus. Here every passage has an anchor,
+the place in it whose next bytes have the smallest hash, so equal passages have equal anchors and about
+one place in thirteen is one. The anchors' hashes deal them to shards. Each shard sorts what follows its
+anchors and, read backwards, what precedes them: passages are equal if they agree on both sides.
+Documents travel in chunks, whose shared passages are found first, so that only those are sorted.
 """
 
 from __future__ import annotations
@@ -22,15 +22,16 @@ from widen.llm.texts import by_bytes, utf8
 from widen.session import new_work_dir
 
 #: Bytes of a chunk of documents, and bytes of the corpus to each shard.
-CHUNK, SHARD = 2_000_000, 3_000_000
+CHUNK, SHARD = 4_000_000, 8_000_000
 #: Passages whose smallest hash is in more chunks than this are dealt out one by one: they can have
 #: too many different surroundings for one shard.
 COMMON = 2000
 #: Bytes that are hashed together; the rest of a passage is the choice of places for them.
 GRAM = 24
 P = 0x9E3779B97F4A7C15
-#: Bytes that are hashed at a time, few enough for a processor's cache.
-BLOCK = 1 << 14
+#: Places that are hashed at a time, few enough for a processor's cache, and the last bits of a hash, which
+#: give way to the place in the block.
+BLOCK, PLACE = 1 << 14, np.uint64(0x7FFF)
 LAST = np.int64(2**63 - 1)
 
 
@@ -58,22 +59,30 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def passage_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring passages of `length` bytes with one smallest hash: the document,
-    first place, number of passages and key of each run. Equal passages have equal keys."""
+    """Runs of neighbouring passages of `length` bytes with one anchor: the document, first place, number of
+    passages, key and anchor of each run. Equal passages have equal keys, and anchors at the same distance."""
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
-    key = np.concatenate([smallest(gram_hashes(data[at:at + BLOCK + length - 1]), length - GRAM + 1)
-                          for at in range(0, len(data) - length + 1, BLOCK)])
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.int64))
+    firsts, keys, anchors = [], [], []
+    for at in range(0, len(data) - length + 1, BLOCK):
+        grams = gram_hashes(data[at:at + BLOCK + length - 1])
+        least = smallest(grams & ~PLACE | np.arange(len(grams), dtype=np.uint64), length - GRAM + 1)
+        first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        firsts.append(first + at)
+        keys.append(least[first] & ~PLACE)
+        anchors.append((least[first] & PLACE).astype(np.int64) + at)
+    first, key, anchor = map(np.concatenate, (firsts, keys, anchors))
     last = bounds[1:] - length + 1  # the first place where a document's next passage would cross its end
-    cuts = np.unique(np.concatenate([np.flatnonzero(key[1:] != key[:-1]) + 1, bounds[:-1], np.maximum(last, bounds[:-1])]))
+    cuts = np.unique(np.concatenate([first, bounds[:-1], np.maximum(last, bounds[:-1])]))
     document = np.searchsorted(bounds, cuts, "right") - 1
     inside = np.flatnonzero(cuts < last[np.minimum(document, len(last) - 1)])
-    return document[inside], cuts[inside], cuts[inside + 1] - cuts[inside], key[cuts[inside]]
+    run = np.searchsorted(first, cuts[inside], "right") - 1
+    return document[inside], cuts[inside], np.append(cuts, len(data) - length + 1)[inside + 1] - cuts[inside], key[run], anchor[run]
 
 
 def single_passages(data: np.ndarray, runs: tuple[np.ndarray, ...], common: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The runs, with each `common` one cut into its passages, keyed by a hash of the whole passage."""
-    document, first, count, key = runs
+    document, first, count, *_ = runs
     n = count[common]
     place = np.repeat(first[common], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     grams = gram_hashes(data) if len(place) else np.zeros(0, np.uint64)
@@ -81,7 +90,7 @@ def single_passages(data: np.ndarray, runs: tuple[np.ndarray, ...], common: np.n
     for at in (*range(0, length - GRAM, GRAM), length - GRAM):
         own = mixed(own, 3) + grams[place + at]
     return tuple(np.concatenate([old[~common], new]) for old, new in zip(
-        runs, (np.repeat(document[common], n), place, np.ones(len(place), np.int64), own), strict=True))
+        runs, (np.repeat(document[common], n), place, np.ones(len(place), np.int64), own, place), strict=True))
 
 
 def order_of(values: np.ndarray) -> np.ndarray:
@@ -96,73 +105,57 @@ def order_of(values: np.ndarray) -> np.ndarray:
     return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
 
 
-def named(values: np.ndarray) -> tuple[np.ndarray, int]:
-    """Every value's name, from 1 on in rising order, and how many there are."""
-    order = order_of(values)
-    ordered = values[order]
-    names = np.empty(len(values), np.int64)
-    names[order] = count = np.cumsum(np.append(True, ordered[1:] != ordered[:-1])[:len(values)])
-    return names, int(count[-1]) if len(count) else 0
+def ranks(text: np.ndarray, covered: int, needed: int, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The place in sorted order of every suffix that begins at `places`.
 
-
-def ranks(text: np.ndarray, covered: int, needed: int) -> np.ndarray:
-    """The place of every suffix in sorted order, by difference-cover sorting.
-
-    `text` holds numbers from 1 on; each stands for `covered` bytes. Suffixes that agree on
-    `needed` bytes may come in any order among themselves, so names need to cover no more.
+    Each number in `text` stands for `covered` bytes. Suffixes that agree on `needed` bytes may come in any
+    order among themselves, so no more is compared.
     """
-    n = len(text)
-    padded = np.concatenate([text, np.zeros(4, np.int64)])
-    bits = int(padded.max()).bit_length()
-    one, two, zero = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3), np.arange(0, n, 3)
-    sample = np.concatenate([one, two])
-    pair = padded[:-1] << bits | padded[1:]  # names stay below 2^31
-    names, count = named(pair[sample] << bits | padded[sample + 2] if 3 * bits + n.bit_length() < 63 else
-                         named(pair[sample])[0] << bits | padded[sample + 2])
-    if count < len(sample) and 3 * covered < needed:
-        names = ranks(names, 3 * covered, needed) + 1
-    rank = np.zeros(n + 4, np.int64)
-    rank[sample] = names
-    # Merge: a remaining suffix compares with a sampled one by what stands before two ranked places.
-    size = int(rank.max()).bit_length()
-    after_one = lambda at: padded[at] << size | rank[at + 1]
-    zero = zero[order_of(after_one(zero))]
-    both = sample[sample < n]
-    both = both[order_of(rank[both])]
-    one, two = both[both % 3 == 1], both[both % 3 == 2]
-    pairs = pair[zero], pair[two]
-    if 2 * bits + size > 63:
-        pairs = np.split(named(np.concatenate(pairs))[0], [len(zero)])
-    pair_zero, pair_two = pairs[0] << size | rank[zero + 2], pairs[1] << size | rank[two + 2]
-    before = np.searchsorted(after_one(one), after_one(zero)) + np.searchsorted(pair_two, pair_zero)
-    place = np.empty(n, np.int64)
-    place[zero] = np.arange(len(zero)) + np.maximum.accumulate(before)  # suffixes that agree may be out of order
-    taken = np.zeros(n, bool)
-    taken[place[zero]] = True
-    place[both] = np.flatnonzero(~taken)
+    order, _ = sorted_suffixes(text, min(-(-needed // covered), len(text)), places)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
     return place
 
 
-def first_owners(snippets: list[bytes], owners: np.ndarray, length: int) -> np.ndarray:
-    """For every passage of `length` bytes in the snippets, in order, the least owner of an equal one."""
+def sorted_suffixes(text: np.ndarray, depth: int, places: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes at `places` by their first `depth` numbers, and on how many each agrees with the one before."""
+    padded = np.concatenate([text, np.zeros(depth, text.dtype)]).astype(text.dtype.newbyteorder(">"))  # sorts as bytes
+    heads = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, depth)[:len(text)][places])
+    order = np.argsort(heads.view(f"S{depth * text.itemsize}")[:, 0], kind="stable")
+    heads = heads[order]
+    differs = np.ones((len(heads), depth + 1), bool)
+    differs[1:, :depth] = heads[1:] != heads[:-1]
+    agree = differs.argmax(axis=1)
+    agree[:1] = 0
+    return order, agree
+
+
+def first_owners(snippets: list[bytes], anchors: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """For every passage of `length` bytes in the snippets, in order, the least owner of an equal one.
+
+    `anchors` has the place of each snippet's anchor. All passages of a snippet begin there or before, and end
+    after the bytes that were hashed for it, or have their anchor at their beginning.
+    """
     sizes = np.fromiter(map(len, snippets), np.int64, len(snippets))
-    text = np.frombuffer(b"\0".join(snippets) + bytes(8), np.uint8)
-    begins = np.cumsum(sizes + 1) - sizes - 1
-    counts = sizes - length + 1
-    starts = np.repeat(begins, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    symbols = text[:-8].astype(np.int64) + 1
-    order = order_of(ranks(symbols, 1, length)[starts])
-    sorted_starts = starts[order]
-    eight = np.ndarray(len(text) - 7, "<u8", text.tobytes(), strides=(1,))
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for at in (*range(0, length - 8, 8), length - 8):
-        word = eight[sorted_starts + at]
-        new[1:] |= word[1:] != word[:-1]
-    group = np.cumsum(new) - 1
-    least = np.minimum.reduceat(np.repeat(owners, counts)[order], np.flatnonzero(new))
-    result = np.empty(len(order), np.int64)
-    result[order] = least[group]
+    text = np.frombuffer(b"".join(snippets), np.uint8)
+    counts, begins = sizes - length + 1, np.cumsum(sizes) - sizes
+    # From here on snippets are in the order of what follows their anchors.
+    order, agree_after = sorted_suffixes(text, length, begins + anchors)
+    result_at, counts, anchors, owners = (np.cumsum(counts) - counts)[order], counts[order], anchors[order], owners[order]
+    # What precedes an anchor is a suffix of the text read backwards, which begins beside the anchor.
+    back, agree_before = sorted_suffixes(np.append(text[::-1], np.uint8(0)), int(anchors.max(initial=0)) + 1, len(text) - begins[order] - anchors)
+    place = np.empty(len(back), np.int64)
+    place[back] = np.arange(len(back))
+    result, bits = np.empty(int(counts.sum()), np.int64), len(order).bit_length()
+    for before in range(int(anchors.max(initial=-1)) + 1):
+        have = np.flatnonzero((anchors >= before) & (anchors - before < counts))
+        left, right = np.cumsum(agree_before < before)[place[have]], np.cumsum(agree_after < length - before)[have]
+        both = left << bits | right
+        by_both = order_of(both)
+        new = np.flatnonzero(np.append(True, np.diff(both[by_both]) != 0)[:len(both)])
+        if len(new):
+            least = np.minimum.reduceat(owners[have][by_both], new)
+            result[(result_at + anchors - before)[have[by_both]]] = np.repeat(least, np.diff(new, append=len(both)))
     return result
 
 
@@ -211,6 +204,8 @@ class Chunk:
         self.snippets = list(snippet)
         self.snippet_keys = np.zeros(len(snippet), np.uint64)
         self.snippet_keys[self.snippet_of_run] = self.runs[3]
+        self.anchors = np.zeros(len(snippet), np.int64)
+        self.anchors[self.snippet_of_run] = self.runs[4] - first
         self.owners = np.full(len(snippet), LAST)
         np.minimum.at(self.owners, self.snippet_of_run, self.ids[self.runs[0]])
 
@@ -275,22 +270,25 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_column: str = "doc_i
         own = Chunk(chunk["value"][0].as_py(), length, shards)
         own.shared_runs(replies.select(["shard", "value"]))
         sizes = np.fromiter(map(len, own.snippets), "<i4", len(own.snippets))
-        return rows([(s, chunk["chunk"][0].as_py(), packed(own.owners[at], sizes[at], b"".join([own.snippets[i] for i in at.tolist()])))
+        return rows([(s, chunk["chunk"][0].as_py(), packed(own.owners[at], sizes[at], own.anchors[at].astype("<i4"), b"".join([own.snippets[i] for i in at.tolist()])))
                      for s, at in own.by_shard(own.snippet_keys)])
 
     def sort(table: pa.Table) -> pa.Table:
         """For each chunk: the least owner of every passage, as (snippet, number of passages, owner)."""
-        known, owners, asked = {}, [], []
+        known, anchors, owners, asked = {}, [], [], []
         for value in table["value"]:
-            ids, sizes, data = unpacked(value.as_py(), "<i8", "<i4", "u1")
+            ids, sizes, anchor, data = unpacked(value.as_py(), "<i8", "<i4", "<i4", "u1")
             raw, ends = data.tobytes(), np.cumsum(sizes)
             at = np.array([known.setdefault(raw[a:b], len(known)) for a, b in
                            zip((ends - sizes).tolist(), ends.tolist(), strict=True)], np.int64)
+            anchors.append(anchor)
             owners.append(ids)
             asked.append(at)
         least = np.full(len(known), LAST)
         np.minimum.at(least, np.concatenate(asked), np.concatenate(owners))
-        first = first_owners(list(known), least, length)
+        anchor = np.zeros(len(known), np.int64)
+        anchor[np.concatenate(asked)] = np.concatenate(anchors)
+        first = first_owners(list(known), anchor, least, length)
         counts = np.fromiter(map(len, known), np.int64, len(known)) - length + 1
         snippet = np.repeat(np.arange(len(counts)), counts)
         new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (snippet[1:] != snippet[:-1])))
