@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
-from widen.plans.features import client_features, client_features_job
-from widen.plans.history import client_ledger_history_job
+from widen.plans.features import account_features, client_features, client_features_job
+from widen.plans.history import account_bookings, client_ledger_history_job
 from widen.sources.tables import read_table, read_tables
 
 DATES = [dt.date(year, month, 1) for year in range(1994, 1999) for month in range(1, 13)]
@@ -47,3 +47,10 @@ def test_later_bookings_change_nothing(spark, small):
     rest = (t["account"], t["disp"], t["client"])
     early = client_features(t["trans"].where("date < '1996-05-01'"), *rest, last="1996-05-01")
     assert rows_of(early) == rows_of(client_features(t["trans"], *rest).where(F.col("feature_date") <= "1996-05-01"))
+
+
+def test_feature_dates_are_gathered_without_sorting(spark, small):
+    t = read_tables(spark, small, ("trans", "account"))
+    plan = account_features(account_bookings(t["trans"], t["account"]), "1994-01-01", "1998-12-01")._jdf.queryExecution().executedPlan().toString()
+    by_date = [line for line in plan.splitlines() if "Aggregate(keys=" in line and "feature_date" in line]
+    assert by_date and not any("SortAggregate" in line for line in by_date)

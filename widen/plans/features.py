@@ -15,7 +15,8 @@ def account_features(bookings: DataFrame, first: str, last: str) -> DataFrame:
     """(account_id, feature_date) with the account's activity in the twelve months before and its latest booking.
 
     Bookings are first reduced to one row a month, which then counts for the feature dates that look back on
-    it: twelve for its sums, and those up to the account's next active month for its latest balance.
+    it: twelve for its sums, and those up to the account's next active month for its latest balance. So a feature
+    date has one newest month at most, and plain maxima, which are kept per group and need no sorting, pick its values.
     """
     credit, amount = normalised_text(F.col("type")) == "credit", F.coalesce("amount", F.lit(0.0))
     monthly = bookings.groupBy("account_id", F.trunc("date", "month").alias("month")).agg(
@@ -32,7 +33,7 @@ def account_features(bookings: DataFrame, first: str, last: str) -> DataFrame:
     within_year, newest = F.col("feature_date") <= year_end, F.col("feature_date") <= F.col("until")
     return seen.groupBy("account_id", "feature_date").agg(
         *(F.sum(F.when(within_year, F.col(c)).otherwise(0)).alias(c) for c in ("n", "paid_in", "paid_out")),
-        F.max(F.when(newest, F.col("latest"))).alias("latest"))
+        *(F.max(F.when(newest, F.col(f"latest.{c}"))).alias(f"latest_{c}") for c in ("date", "balance")))
 
 
 def client_features(trans: DataFrame, account: DataFrame, disp: DataFrame, client: DataFrame,
@@ -45,7 +46,7 @@ def client_features(trans: DataFrame, account: DataFrame, disp: DataFrame, clien
     known = (account_features(account_bookings(trans, account), first, last).join(account_clients(disp, client), "account_id")
              .groupBy("client_id", "feature_date")
              .agg(F.sum("n").alias("n_bookings"), F.sum("paid_in").alias("amount_in"), F.sum("paid_out").alias("amount_out"),
-                  F.sum("latest.balance").alias("total_balance"), F.max("latest.date").alias("last_date")))
+                  F.sum("latest_balance").alias("total_balance"), F.max("latest_date").alias("last_date")))
     dates = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH")))
     return (client.select("client_id", dates.alias("feature_date")).join(known, ["client_id", "feature_date"], "left")
             .select("client_id", "feature_date", F.coalesce("n_bookings", F.lit(0).cast("long")).alias("n_bookings"),
