@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from widen.sources import text
@@ -45,3 +46,16 @@ def test_missing_columns_are_an_error(spark, tmp_path):
     (tmp_path / "d.csv").write_text("disp_id,client_id\n1,2\n")
     with pytest.raises(ValueError, match="account_id, type"):
         text.import_text(spark, str(tmp_path / "d.csv"), "disp")
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(20_000).select(*(F.when(F.lit(c == "trans_id"), F.col("id").cast("string")).otherwise('a "b"').alias(c) for c in SCHEMAS["trans"].names))
+    rows.coalesce(1).write.options(**text.WRITE_CSV).csv(f"{tmp_path}/d")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        read = text.read_text(spark, f"{tmp_path}/d", "csv")
+        assert read.rdd.getNumPartitions() > 5
+        assert rows_of(read) == rows_of(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

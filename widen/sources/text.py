@@ -22,10 +22,25 @@ READ_CSV = CSV | {"nullValue": "\0NULL\0", "emptyValue": "", "multiLine": "true"
 CORRUPT = "_corrupt_record"
 
 
+def breaks_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a record of a CSV delivery may go on in the next line.
+
+    If every line has an even number of quotes, each ends outside of quotes. Carriage returns count as breaks,
+    since they can be part of a value or of a line's end.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    broken = (quotes % 2 == 1) | F.contains(line, F.lit("\r"))
+    return bool(spark.read.option("lineSep", "\n").text(path).agg(F.max(broken)).first()[0])
+
+
 def read_text(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The delivery with all columns as text, in the order in which it has them."""
+    """The delivery with all columns as text, in the order in which it has them.
+
+    Large CSV files are read by many tasks, unless values hold line breaks: then one task reads each file.
+    """
     if kind == "csv":
-        return spark.read.options(**READ_CSV).csv(path)
+        return spark.read.options(**READ_CSV).option("multiLine", breaks_lines(spark, path)).csv(path)
     if kind == "json":
         return spark.read.option("primitivesAsString", "true").option("columnNameOfCorruptRecord", CORRUPT).json(path)
     raise ValueError(f"unknown kind of text {kind!r}; expected 'csv' or 'json'")
