@@ -164,3 +164,8 @@ def test_distance_source_without_groups(spark):
     assert {r[0]: r[1] for r in hop_distances(df, 7).collect()} == {7: 0}
     assert {r[0]: r[1] for r in hop_distances(df, 1).collect()} == {1: 0, 2: 1}
     assert hop_distances(df, 99).count() == 0
+
+
+def test_profile_repeats_no_rows(spark, small):
+    plan = keys.profile_primary_keys_job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
