@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import rows_of
 from widen.plans import parts, refresh
 from widen.plans.bank import bank_ledger
-from widen.plans.changes import delivery_changes
+from widen.plans.changes import delivery_changes, table_changes
 from widen.sources.deliveries import Delivery, read_delivered
 from widen.sources.tables import BANK_TABLES, MOVIE_TABLES, read_tables
 from widen.sources.text import READ_CSV, WRITE_CSV
@@ -102,3 +103,14 @@ def test_equal_deliveries_and_missing_columns(spark, odd, tmp_path):
         read_delivered(spark, renamed, "client")
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_delivered(spark, renamed, "trans")
+
+
+def test_only_keys_with_as_many_rows_are_compared_by_column(spark):
+    rows = lambda *r: spark.createDataFrame(r, "k long, a string, b string")
+    changes = table_changes(rows((1, "x", "y"), (2, "x", "y"), (3, "x", "y"), (None, "x", "y")),
+                            rows((1, "x", "z"), (2, "x", "y"), (2, "x", "y"), (4, "x", "y"), (None, None, "y")))
+    assert sorted(map(tuple, changes.collect()), key=repr) == [
+        (1, "altered", 1, 1, ["b"]), (2, "altered", 1, 2, ["a", "b", "k"]), (3, "removed", 1, 0, []), (4, "added", 0, 1, []),
+        (None, "altered", 1, 1, ["a"])]
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .*n_old#\d+L = n_new#\d+L", plan)
