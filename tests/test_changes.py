@@ -114,3 +114,15 @@ def test_only_keys_with_as_many_rows_are_compared_by_column(spark):
         (None, "altered", 1, 1, ["a"])]
     plan = changes._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Filter .*n_old#\d+L = n_new#\d+L", plan)
+
+
+def test_each_delivery_is_read_twice_at_most(spark, tmp_path):
+    for name, start in (("old", 0), ("new", 5)):  # keys added, removed, altered with as many rows and with more
+        rows = spark.range(start, start + 40).select((F.col("id") % 30).alias("k"), (F.col("id") * (start + 1)).alias("a"))
+        rows.write.parquet(f"{tmp_path}/{name}")
+    old, new = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("old", "new"))
+    changes = table_changes(old, new)
+    want = [row[1:] for row in changes_by_hand("t", old, new)]
+    assert rows_of(changes) == sorted(want, key=repr)
+    ran = changes._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 4

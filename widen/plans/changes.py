@@ -22,23 +22,23 @@ def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Rows are compared by sums of their hashes, so a key with very many rows is compared in many tasks. Only
     rows of keys that differ though they have as many rows as before are looked at column by column: with more
-    or fewer rows, all columns differ.
+    or fewer rows, all columns differ. Both kinds of keys take ``change`` from the same sums, so Spark gathers
+    these once for both.
     """
     columns, key = old.columns, old.columns[0]
     rows = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    change = (F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed")
+              .when(F.col("_differs") | (F.col("n_old") != F.col("n_new")), "altered"))
     keys = (rows.groupBy(F.col(key).alias("row_key"))
             .agg(F.count_if(F.col("_sign") < 0).alias("n_old"), F.count_if(F.col("_sign") > 0).alias("n_new"),
                  _differs(columns).alias("_differs"))
-            .where("_differs OR n_old != n_new").drop("_differs"))
+            .select("row_key", change.alias("change"), "n_old", "n_new").where("change IS NOT NULL"))
     altered = F.array_compact(F.array(*(F.when(_differs([c]), F.lit(c)) for c in sorted(columns[1:]))))
     same_number = (rows.join(keys.where("n_old = n_new"), F.col(key).eqNullSafe(F.col("row_key")))
-                   .groupBy("row_key", "n_old", "n_new").agg(altered.alias("altered_columns"))
-                   .select("row_key", F.lit("altered").alias("change"), "n_old", "n_new", "altered_columns"))
-    change = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").otherwise("altered")
+                   .groupBy("row_key", "change", "n_old", "n_new").agg(altered.alias("altered_columns")))
     every = F.array(*map(F.lit, sorted(columns)))
-    return keys.where("n_old != n_new").select(
-        "row_key", change.alias("change"), "n_old", "n_new",
-        F.when(change == "altered", every).otherwise(F.array().cast("array<string>")).alias("altered_columns")).unionAll(same_number)
+    return keys.where("n_old != n_new").withColumn(
+        "altered_columns", F.when(F.col("change") == "altered", every).otherwise(F.array().cast("array<string>"))).unionAll(same_number)
 
 
 def delivery_changes(spark: SparkSession, old: Delivery, new: Delivery) -> DataFrame:
