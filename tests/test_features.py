@@ -54,3 +54,25 @@ def test_feature_dates_are_gathered_without_sorting(spark, small):
     plan = account_features(account_bookings(t["trans"], t["account"]), "1994-01-01", "1998-12-01")._jdf.queryExecution().executedPlan().toString()
     by_date = [line for line in plan.splitlines() if "Aggregate(keys=" in line and "feature_date" in line]
     assert by_date and not any("SortAggregate" in line for line in by_date)
+
+
+def test_clients_are_summed_once_and_years_end_in_gaps(spark, small):
+    # Made-up bookings: one a month for 14 months, then none for longer than a year; and one whose values are missing.
+    day = lambda month: dt.date(1994 + month // 12, month % 12 + 1, 15)
+    rows = [(1, month, day(month), "Credit", float(month), 100.0 + month) for month in (*range(14), 40)]
+    rows += [(2, 99, day(14), None, None, None)]
+    bookings = spark.createDataFrame(rows, "account_id long, trans_id long, date date, type string, amount double, balance double")
+    holders = spark.createDataFrame([(7, 1), (7, 2), (8, 1), (9, 3)], "client_id long, account_id long")
+    got = {(r["client_id"], r["feature_date"]): (r["n"], r["paid_in"], r["paid_out"], r["latest_balance"], r["latest_date"])
+           for r in account_features(bookings, "1994-06-01", "1998-01-01", holders).collect()}
+    want = {}
+    for client, accounts in {7: (1, 2), 8: (1,)}.items():
+        for date in (d for d in DATES if dt.date(1994, 6, 1) <= d <= dt.date(1998, 1, 1)):
+            known = [r for r in rows if r[0] in accounts and r[2] < date]
+            year = [r for r in known if r[2] >= date.replace(year=date.year - 1)]
+            newest = [max((r for r in known if r[0] == a), key=lambda r: r[2], default=(None,) * 6) for a in accounts]
+            want[client, date] = (len(year), sum(r[4] for r in year if r[4]), 0.0, sum(r[5] or 0 for r in newest), max(r[2] for r in known))
+    assert got == want
+    t = read_tables(spark, small, ("trans", "account", "disp", "client"))
+    plan = client_features(*t.values())._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("Aggregate(keys=" in line and "feature_date" in line for line in plan) == 2  # within each task, then over all

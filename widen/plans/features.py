client_features_by_month: keep feature dates once, not per account and per client

Symptom: tasks held so much that large inputs spill to disk.
Evidence: each month was copied to the twelve feature dates after it, and the copies were gathered for accounts in two hash tables and a sort, then again for clients in the same task; that stage took the most memory of all, 571 MB in one task.
Fix: a month now has the sums of the eleven active months before beside its own, so an account has one row for a feature date, and these are gathered for clients alone.
Effect: at 1 GB of input CPU 994 -> 943 s, shuffle 8.40 -> 8.37 GB, spill 2.99 -> 1.35 GB, read 2.76 -> 2.76 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 2462 -> 1187 MB; at 6 GB of input CPU 4294 -> 3812 s, shuffle 44.81 -> 44.81 GB, spill 0.98 -> 0.67 GB, read 16.81 -> 16.81 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 3930 -> 4467 MB; with hot keys, at 1 GB of input CPU 1070 -> 919 s, shuffle 8.00 -> 7.97 GB, spill 3.29 -> 1.50 GB, read 2.69 -> 2.69 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 2630 -> 918 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widen.functions.columns import normalised_text
@@ -10,30 +12,38 @@ from widen.plans.history import account_bookings, account_clients
 from widen.plans.materialize import store_table
 from widen.sources.tables import read_tables
 
+#: What a year's bookings are summed up to.
+SUMS = ["n", "paid_in", "paid_out"]
+
 
-def account_features(bookings: DataFrame, first: str, last: str) -> DataFrame:
+def account_features(bookings: DataFrame, first: str, last: str, holders: DataFrame | None = None) -> DataFrame:
     """(account_id, feature_date) with the account's activity in the twelve months before and its latest booking.
 
-    Bookings are first reduced to one row a month, which then counts for the feature dates that look back on
-    it: twelve for its sums, and those up to the account's next active month for its latest balance. So a feature
-    date has one newest month at most, and plain maxima, which are kept per group and need no sorting, pick its values.
+    With ``holders``, pairs of client_id and account_id: (client_id, feature_date) with these of all the client's accounts.
+
+    Bookings are first reduced to one row a month, which then stands for the feature dates up to the account's
+    next active month, as its latest booking does. It has the sums of the eleven active months before beside its own,
+    as a year holds no more, so every account has one row for a feature date, and only the groups of the result are kept.
     """
     credit, amount = normalised_text(F.col("type")) == "credit", F.coalesce("amount", F.lit(0.0))
     monthly = bookings.groupBy("account_id", F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("n"), F.sum(F.when(credit, amount).otherwise(0.0)).alias("paid_in"),
         F.sum(F.when(credit, 0.0).otherwise(amount)).alias("paid_out"),
         F.max(F.struct("date", "trans_id", "balance")).alias("latest"))
-    next_active = F.lead("month").over(Window.partitionBy("account_id").orderBy("month"))
+    months = Window.partitionBy("account_id").orderBy("month")
     begin, end = F.lit(first).cast("date"), F.lit(last).cast("date")
-    year_end = F.add_months("month", 12)
-    seen = (monthly.withColumn("until", F.coalesce(next_active, end))
-            .withColumn("from", F.greatest(F.add_months("month", 1), begin))
-            .withColumn("to", F.least(F.greatest(year_end, "until"), end))
+    earlier = {f"back_{k}": F.lag(F.struct("month", *SUMS), k).over(months) for k in range(11, -1, -1)}
+    known = monthly.select("account_id", "latest", F.add_months("month", 1).alias("next_month"),
+                           F.lead("month").over(months).alias("next_active"), *(c.alias(name) for name, c in earlier.items()))
+    owner, known = ("account_id", known) if holders is None else ("client_id", known.join(holders, "account_id"))
+    seen = (known.withColumn("from", F.greatest("next_month", begin)).withColumn("to", F.least("next_active", end))
             .withColumn("feature_date", F.explode(F.when(F.col("from") <= F.col("to"), F.expr("sequence(`from`, `to`, INTERVAL 1 MONTH)")))))
-    within_year, newest = F.col("feature_date") <= year_end, F.col("feature_date") <= F.col("until")
-    return seen.groupBy("account_id", "feature_date").agg(
-        *(F.sum(F.when(within_year, F.col(c)).otherwise(0)).alias(c) for c in ("n", "paid_in", "paid_out")),
-        *(F.max(F.when(newest, F.col(f"latest.{c}"))).alias(f"latest_{c}") for c in ("date", "balance")))
+    year_start = F.add_months("feature_date", -12)
+    in_year = {c: reduce(Column.__add__, (F.when(F.col(f"{m}.month") >= year_start, F.col(f"{m}.{c}")).otherwise(0) for m in earlier))
+               for c in SUMS}
+    return seen.groupBy(owner, "feature_date").agg(
+        *(F.sum(total).alias(c) for c, total in in_year.items()),
+        F.sum("latest.balance").alias("latest_balance"), F.max("latest.date").alias("latest_date"))
 
 
 def client_features(trans: DataFrame, account: DataFrame, disp: DataFrame, client: DataFrame,
@@ -43,15 +53,12 @@ def client_features(trans: DataFrame, account: DataFrame, disp: DataFrame, clien
     Only bookings dated before the feature date count, so later ones never change a row. An account counts
     fully for each of its holders. Clients without bookings have zeros, and NULL for balance and last booking.
     """
-    known = (account_features(account_bookings(trans, account), first, last).join(account_clients(disp, client), "account_id")
-             .groupBy("client_id", "feature_date")
-             .agg(F.sum("n").alias("n_bookings"), F.sum("paid_in").alias("amount_in"), F.sum("paid_out").alias("amount_out"),
-                  F.sum("latest_balance").alias("total_balance"), F.max("latest_date").alias("last_date")))
+    known = account_features(account_bookings(trans, account), first, last, account_clients(disp, client))
     dates = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH")))
     return (client.select("client_id", dates.alias("feature_date")).join(known, ["client_id", "feature_date"], "left")
-            .select("client_id", "feature_date", F.coalesce("n_bookings", F.lit(0).cast("long")).alias("n_bookings"),
-                    F.coalesce("amount_in", F.lit(0.0)).alias("amount_in"), F.coalesce("amount_out", F.lit(0.0)).alias("amount_out"),
-                    "total_balance", F.date_diff("feature_date", "last_date").alias("days_since_last")))
+            .select("client_id", "feature_date", F.coalesce("n", F.lit(0).cast("long")).alias("n_bookings"),
+                    F.coalesce("paid_in", F.lit(0.0)).alias("amount_in"), F.coalesce("paid_out", F.lit(0.0)).alias("amount_out"),
+                    F.col("latest_balance").alias("total_balance"), F.date_diff("feature_date", "latest_date").alias("days_since_last")))
 
 
 def client_features_job(spark: SparkSession, base: str, table_name: str = "client_features_by_month") -> DataFrame:
